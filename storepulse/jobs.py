@@ -29,7 +29,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import as_date
-from storepulse.operators import kpis, pricing
+from storepulse.operators import kpis, pace, pricing, products, ranking, returns, tickets
+from storepulse.operators import scorecard as scorecards
+from storepulse.sources import sales
 from storepulse.tables import Tables
 
 PREFIX = "storepulse."
@@ -112,3 +114,83 @@ def monthly_store_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def priced_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return pricing.priced_sale_lines(t.receipt_lines, t.products)
+
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.daily_sales(Tables(spark, tables_dir).receipt_lines, as_of(spark))
+
+
+def ytd_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.ytd_sales(Tables(spark, tables_dir).receipt_lines, as_of(spark))
+
+
+# --- rankings and scorecards ------------------------------------------------
+
+
+def store_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ranking.store_ranking(period_kpis(spark, tables_dir), t.stores)
+
+
+def store_ranking_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ranking.store_ranking_by_metric(
+        period_kpis(spark, tables_dir), t.stores, param(spark, "metric")
+    )
+
+
+def best_worst_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.best_worst_store(store_ranking(spark, tables_dir))
+
+
+def store_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.store_revenue_share(store_ranking(spark, tables_dir))
+
+
+def scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scorecards.scorecard(kpi_summary_all(spark, tables_dir), t.targets)
+
+
+def ytd_target_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pace.ytd_target_pace(period_kpis(spark, tables_dir), t.targets, as_of(spark))
+
+
+def prior_year_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pace.prior_year_kpis(t.receipt_lines, t.products, as_of(spark))
+
+
+# --- tickets, products and returns ------------------------------------------
+
+
+def sale_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tickets.sale_tickets(t.receipt_lines, t.products)
+
+
+def product_sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return products.product_sales_by_store(t.receipt_lines, t.products, as_of(spark))
+
+
+def top_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    k = int(param(spark, "k") or 10)
+    return products.top_products_per_store(product_sales_by_store(spark, tables_dir), t.products, k)
+
+
+def unpriced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return products.unpriced_sales(t.receipt_lines, t.products, as_of(spark))
+
+
+def duplicate_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return products.duplicate_price_impact(t.receipt_lines, t.products, as_of(spark))
+
+
+def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return returns.returns_by_store(t.receipt_lines, t.products, as_of(spark))
