@@ -29,9 +29,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import as_date
-from storepulse.operators import kpis, pace, pricing, products, ranking, returns, tickets
+from storepulse.operators import kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
-from storepulse.sources import sales
+from storepulse.sources import catalog, recipients, sales
 from storepulse.tables import Tables
 
 PREFIX = "storepulse."
@@ -194,3 +194,73 @@ def duplicate_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return returns.returns_by_store(t.receipt_lines, t.products, as_of(spark))
+
+
+# --- input tables and data quality ------------------------------------------
+
+
+def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalog with copy counts; also writes the typed catalog table."""
+    t = Tables(spark, tables_dir)
+    result = catalog.catalog_ingest(t.products)
+    target = f"{out_dir(spark)}/catalog"
+    catalog.write_catalog(result, target)
+    return spark.read.parquet(target)
+
+
+def recipients_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return recipients.recipients_ingest(t.recipients, t.stores)
+
+
+def recipient_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return recipients.recipient_routing(
+        t.recipients,
+        t.stores,
+        kpi_summary_all(spark, tables_dir),
+        redirect=param(spark, "redirect") or None,
+        placeholder_domain=param(spark, "placeholderDomain"),
+    )
+
+
+def store_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stores.store_slugs(Tables(spark, tables_dir).stores)
+
+
+def reused_sales_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reused_sales_codes(Tables(spark, tables_dir).receipt_lines)
+
+
+def invalid_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_sale_dates(Tables(spark, tables_dir).receipt_lines)
+
+
+def repeated_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_sale_lines(Tables(spark, tables_dir).receipt_lines)
+
+
+def unknown_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.unknown_product_lines(t.receipt_lines, t.products)
+
+
+def unknown_store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.unknown_store_lines(t.receipt_lines, t.stores)
+
+
+def input_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.input_checks(t.receipt_lines, t.products, t.stores, t.recipients)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.late_arrivals(t.receipt_lines, int(param(spark, "cutoffHours")))
+
+
+def store_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    start, end = date_range(spark)
+    return quality.store_calendar_gaps(t.receipt_lines, t.stores, start, end)
