@@ -29,8 +29,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.dates import as_date
-from storepulse.operators import kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
+from storepulse.operators import detail, kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
+from storepulse.plans import reports
 from storepulse.sources import catalog, recipients, sales
 from storepulse.tables import Tables
 
@@ -264,3 +265,44 @@ def store_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     start, end = date_range(spark)
     return quality.store_calendar_gaps(t.receipt_lines, t.stores, start, end)
+
+
+# --- detail and messages ----------------------------------------------------
+
+
+def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return detail.sales_detail(t.receipt_lines, t.products, t.stores, t.recipients, as_of(spark))
+
+
+def kpi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.kpi_tables(scorecard(spark, tables_dir))
+
+
+def manager_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.manager_messages(
+        recipient_routing(spark, tables_dir),
+        kpi_summary_all(spark, tables_dir),
+        t.targets,
+        store_slugs(spark, tables_dir),
+        as_of(spark),
+        param(spark, "sender"),
+        param(spark, "signature"),
+    )
+
+
+def board_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.board_message(
+        recipient_routing(spark, tables_dir),
+        best_worst_store(spark, tables_dir),
+        as_of(spark),
+        param(spark, "sender"),
+        param(spark, "signature"),
+    )
+
+
+def daily_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_outbox(
+        manager_messages(spark, tables_dir), board_message(spark, tables_dir), as_of(spark)
+    )
