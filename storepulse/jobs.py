@@ -27,12 +27,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
 from storepulse.operators import detail, kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
-from storepulse.plans import reports
-from storepulse.sources import catalog, recipients, sales
+from storepulse.plans import daily_job, reports
+from storepulse.sinks import snapshots
+from storepulse.sinks.workbook_export import export_ranking_workbooks, export_store_workbooks
+from storepulse.sources import catalog, recipients, sales, workbooks
 from storepulse.tables import Tables
 
 PREFIX = "storepulse."
@@ -306,3 +309,123 @@ def daily_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_outbox(
         manager_messages(spark, tables_dir), board_message(spark, tables_dir), as_of(spark)
     )
+
+
+# --- workbooks, snapshots and the daily run ---------------------------------
+
+
+def _inputs(spark: SparkSession, tables_dir: str) -> daily_job.Inputs:
+    t = Tables(spark, tables_dir)
+    return daily_job.Inputs(t.receipt_lines, t.products, t.stores, t.recipients, t.targets)
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded upload lines; unreadable files go to a side table under the output folder."""
+    lines, rejects = workbooks.workbook_ingest(Tables(spark, tables_dir).upload_files)
+    rejects.write.mode("overwrite").parquet(f"{out_dir(spark)}/upload_rejects")
+    return lines
+
+
+def workbook_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbooks.workbook_header_map(Tables(spark, tables_dir).upload_files)
+
+
+def upload_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all uploads by path into the upload-lines table and return its content."""
+    base = out_dir(spark)
+    table, rejects = workbooks.upsert_uploads(None, Tables(spark, tables_dir).upload_files)
+    table.write.mode("overwrite").parquet(f"{base}/upload_lines")
+    rejects.write.mode("overwrite").parquet(f"{base}/upload_rejects")
+    return workbooks.upload_merge_view(spark.read.parquet(f"{base}/upload_lines"))
+
+
+def store_workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = out_dir(spark)
+    layout = daily_job.Layout(base)
+    t = Tables(spark, tables_dir)
+    rows = detail.sales_detail(t.receipt_lines, t.products, t.stores, t.recipients, as_of(spark))
+    return export_store_workbooks(
+        rows, stores.store_slugs(t.stores), base, as_of(spark), layout.store_manifest(as_of(spark))
+    )
+
+
+def workbook_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the store workbooks, then read them back with the ingest rules."""
+    base = out_dir(spark).rstrip("/")
+    spark.conf.set(PREFIX + "outDir", base)
+    try:
+        manifest = store_workbook_export(spark, tables_dir)
+    finally:
+        spark.conf.unset(PREFIX + "outDir")
+    paths = [f"{base}/{r['path']}" for r in manifest.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], workbooks.EXPORT_SCHEMA).drop("reason")
+    files = spark.read.format("binaryFile").load(paths)
+    relative = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
+    decoded = workbooks.read_exported_workbooks(files.withColumn("path", relative))
+    return decoded.where(F.col("reason").isNull()).drop("reason")
+
+
+def sales_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    rows = detail.sales_detail(
+        t.receipt_lines, t.products, t.stores, t.recipients, as_of(spark), managed_only=False
+    )
+    return snapshots.sales_snapshot(rows, daily_job.Layout(out_dir(spark)).sales_snapshot, as_of(spark))
+
+
+def ranking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.ranking_snapshot(
+        store_ranking(spark, tables_dir), daily_job.Layout(out_dir(spark)).ranking_snapshot, as_of(spark)
+    )
+
+
+def _written_files(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    layout = daily_job.Layout(base)
+    t = Tables(spark, tables_dir)
+    d = as_of(spark)
+    rows = detail.sales_detail(t.receipt_lines, t.products, t.stores, t.recipients, d)
+    store_files = export_store_workbooks(rows, stores.store_slugs(t.stores), base, d, layout.store_manifest(d))
+    board_files = export_ranking_workbooks(store_ranking(spark, tables_dir), base, d, layout.ranking_manifest(d))
+    return store_files.select("path").unionByName(board_files.select("path"))
+
+
+def attachment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the workbooks of the report date, then match the outbox attachments against them."""
+    base = out_dir(spark)
+    files = _written_files(spark, tables_dir, base)
+    return reports.attachment_check(daily_outbox(spark, tables_dir), files)
+
+
+def outbox_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = out_dir(spark)
+    files = _written_files(spark, tables_dir, base)
+    checked = reports.with_checked_attachments(daily_outbox(spark, tables_dir), files)
+    return snapshots.outbox_snapshot(checked, daily_job.Layout(base).outbox, as_of(spark))
+
+
+def daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_dir(spark)
+    return daily_job.run_daily(
+        _inputs(spark, tables_dir),
+        as_of(spark),
+        out_dir(spark),
+        param(spark, "sender"),
+        param(spark, "signature"),
+        param(spark, "redirect") or None,
+        param(spark, "placeholderDomain"),
+    )
+
+
+def daily_report_restart(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Finish a stopped daily run in ``target_dir`` (or the configured output folder)."""
+    work_dir(spark)
+    return daily_job.restart_daily(
+        _inputs(spark, tables_dir),
+        as_of(spark),
+        target_dir or out_dir(spark),
+        param(spark, "sender"),
+        param(spark, "signature"),
+        param(spark, "redirect") or None,
+        param(spark, "placeholderDomain"),
+    )

@@ -291,3 +291,36 @@ SELECT r.recipient, '${sender}' AS sender,
        '${board_attachments}' AS attachments
 FROM r, one WHERE r.recipient IS NOT NULL
 """
+
+
+MESSAGE_KEY = ("audience", "store_id", "recipient")
+
+
+def attachment_check(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Split each message's attachments into files found in ``manifest`` and missing ones.
+
+    Every message stays, even with all files missing; both lists keep the
+    listed order.  Attachments are exploded with their position, matched
+    against the manifest paths, and regrouped per message key - a group holds
+    only one message's few attachments.
+    """
+    written = manifest.select("path").distinct().withColumn("_found", F.lit(True))
+    exploded = outbox.select(*MESSAGE_KEY, F.posexplode_outer("attachments").alias("_pos", "path"))
+    matched = exploded.join(written, "path", "left")
+    item = F.struct("_pos", "path", F.coalesce(F.col("_found"), F.lit(False)).alias("found"))
+    grouped = matched.groupBy(*MESSAGE_KEY).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    present = F.transform(F.filter("_items", lambda x: x["found"] & x["path"].isNotNull()), lambda x: x["path"])
+    missing = F.transform(F.filter("_items", lambda x: ~x["found"] & x["path"].isNotNull()), lambda x: x["path"])
+    return grouped.select(*MESSAGE_KEY, present.alias("attachments"), missing.alias("missing_attachments"))
+
+
+def with_checked_attachments(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The outbox with ``attachments`` and ``missing_attachments`` from :func:`attachment_check`."""
+    checked = attachment_check(outbox, manifest)
+    base = outbox.drop("attachments", "missing_attachments")
+    cond = [base[k].eqNullSafe(checked[k]) for k in MESSAGE_KEY]
+    return base.join(checked, cond, "left").select(
+        *[base[c] for c in OUTBOX_COLUMNS if c not in ("attachments", "missing_attachments")],
+        checked["attachments"],
+        checked["missing_attachments"],
+    ).select(*OUTBOX_COLUMNS)
