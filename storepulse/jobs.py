@@ -357,12 +357,7 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifest = store_workbook_export(spark, tables_dir)
     finally:
         spark.conf.unset(PREFIX + "outDir")
-    paths = [f"{base}/{r['path']}" for r in manifest.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], workbooks.EXPORT_SCHEMA).drop("reason")
-    files = spark.read.format("binaryFile").load(paths)
-    relative = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
-    decoded = workbooks.read_exported_workbooks(files.withColumn("path", relative))
+    decoded = workbooks.read_workbook_files(manifest.repartition("path"), base)
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -36,3 +36,9 @@ def file_exists(base: str, relative_path: str) -> bool:
     filesystem, root = _filesystem(base)
     info = filesystem.get_file_info(posixpath.join(root.rstrip("/"), relative_path))
     return info.type == pafs.FileType.File
+
+
+def read_file(base: str, relative_path: str) -> bytes:
+    filesystem, root = _filesystem(base)
+    with filesystem.open_input_stream(posixpath.join(root.rstrip("/"), relative_path)) as stream:
+        return stream.read()

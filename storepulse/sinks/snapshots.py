@@ -67,3 +67,17 @@ def outbox_snapshot(outbox: DataFrame, location: str, as_of: DateLike) -> DataFr
     """Write one report date's messages into the outbox table and read them back."""
     schema = write_dated(outbox, location, as_of)
     return read_dated(outbox.sparkSession, location, as_of, schema, OUTBOX_COLUMNS)
+
+
+SALES_SNAPSHOT_SQL = """
+SELECT DATE '${as_of}' AS report_date, l.store_id, l.sales_code,
+       strftime(CAST(l.date AS DATE), '%Y/%m/%d') AS date_text, p.product_name, s.store_name, l.quantity, p.unit_price
+FROM receipt_lines l
+JOIN products p ON l.product_id = p.product_id
+JOIN stores s ON l.store_id = s.store_id
+WHERE l.date IS NOT NULL AND CAST(l.date AS DATE) BETWEEN DATE '${year_start}' AND DATE '${as_of}'
+"""
+
+RANKING_SNAPSHOT_SQL = """
+SELECT DATE '${as_of}' AS report_date, period, store_id, store_name, revenue, rank FROM (${store_ranking})
+"""
