@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
-from storepulse.operators import detail, kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
+from storepulse.operators import detail, history, kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
 from storepulse.plans import daily_job, reports
 from storepulse.sinks import snapshots
@@ -424,3 +424,66 @@ def daily_report_restart(spark: SparkSession, tables_dir: str, target_dir: str |
         param(spark, "redirect") or None,
         param(spark, "placeholderDomain"),
     )
+
+
+# --- history over a range of report dates -----------------------------------
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    start, end = date_range(spark)
+    return history.kpi_history(t.receipt_lines, t.products, start, end)
+
+
+def kpi_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows of every report date in the range, written partitioned by report date."""
+    target = f"{out_dir(spark)}/kpi_history"
+    _history(spark, tables_dir).write.mode("overwrite").partitionBy("report_date").parquet(target)
+    cols = ("report_date", "period", "store_id", "revenue", "distinct_products", "distinct_sales", "avg_ticket")
+    return spark.read.parquet(target).withColumn("report_date", F.col("report_date").cast("date")).select(*cols)
+
+
+def ytd_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.ytd_running_revenue(t.receipt_lines, t.products)
+
+
+def daily_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rank_history(_history(spark, tables_dir), Tables(spark, tables_dir).stores)
+
+
+def best_worst_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.best_worst_history(daily_rank_history(spark, tables_dir))
+
+
+def target_hit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.target_hit_days(_history(spark, tables_dir), Tables(spark, tables_dir).targets)
+
+
+def target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    daily_target = scorecards.target_table(t.targets).where(F.col("kpi") == "revenue").select("period", "target")
+    return history.target_streaks(_history(spark, tables_dir), daily_target.where(F.col("period") == "daily"))
+
+
+def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    start, end = date_range(spark)
+    return history.weekday_revenue_profile(_history(spark, tables_dir), start, end)
+
+
+def revenue_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    start, end = date_range(spark)
+    threshold = float(param(spark, "threshold", "3"))
+    return history.revenue_anomaly_days(t.receipt_lines, t.products, start, end, threshold)
+
+
+def late_line_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    start, end = date_range(spark)
+    return history.late_line_restatement(t.receipt_lines, t.products, start, end, int(param(spark, "cutoffHours")))
+
+
+def revenue_trend_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pace.revenue_trend_projection(t.receipt_lines, t.products, t.targets, as_of(spark))

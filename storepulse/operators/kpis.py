@@ -89,12 +89,13 @@ def period_kpis(receipt_lines: DataFrame, products: DataFrame, as_of: DateLike)
     return kpi_aggregate(priced, ["period", "store_id"])
 
 
-def kpi_summary(kpis: DataFrame, require_both: bool = True) -> DataFrame:
+def kpi_summary(kpis: DataFrame, require_both: bool = True, keys: Sequence[str] = ("store_id",)) -> DataFrame:
     """One wide row per store: the daily and ytd KPIs side by side.
 
     With ``require_both`` only stores that have both a daily and a ytd row are
     kept (a store that did not sell on the report day drops out); otherwise
-    every store with any row is kept and the missing period is null.
+    every store with any row is kept and the missing period is null.  ``keys``
+    names the row identity (a report date column may precede the store).
     """
     cols = []
     for period in PERIODS:
@@ -102,11 +103,11 @@ def kpi_summary(kpis: DataFrame, require_both: bool = True) -> DataFrame:
         for kpi in KPIS:
             cols.append(F.max(F.when(is_p, F.col(kpi))).alias(f"{kpi}_{period}"))
         cols.append(F.max(is_p).alias(f"_has_{period}"))
-    wide = kpis.groupBy("store_id").agg(*cols)
+    wide = kpis.groupBy(*keys).agg(*cols)
     if require_both:
         wide = wide.where(F.col("_has_daily") & F.col("_has_ytd"))
     return wide.select(
-        "store_id", *[f"{kpi}_{period}" for period in PERIODS for kpi in KPIS]
+        *keys, *[f"{kpi}_{period}" for period in PERIODS for kpi in KPIS]
     )
 
 

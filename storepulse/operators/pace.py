@@ -129,3 +129,79 @@ SELECT coalesce(n.period, p.period) AS period, coalesce(n.store_id, p.store_id)
        n.avg_ticket, p.avg_ticket AS avg_ticket_prior
 FROM now n FULL OUTER JOIN prior p ON n.period = p.period AND n.store_id = p.store_id
 """
+
+
+def revenue_trend_projection(
+    receipt_lines: DataFrame, products: DataFrame, targets: DataFrame, as_of: DateLike
+) -> DataFrame:
+    """Year-end revenue projected from a least-squares line through daily revenue.
+
+    With y(t) the revenue of the t-th day of the year (0 on days without
+    sales) for t = 1..T, the fit needs only per-store sums of y and t*y, which
+    one aggregate over the year-to-date lines provides; the sums over t are
+    closed forms.
+    """
+    as_of = as_date(as_of)
+    t_now = as_of.timetuple().tm_yday
+    if t_now < 2:
+        raise ValueError("a trend needs at least two days of the year")
+    n_year = days_in_year(as_of.year)
+    s_t = t_now * (t_now + 1) / 2.0
+    s_tt = t_now * (t_now + 1) * (2 * t_now + 1) / 6.0
+    rest_days = n_year - t_now
+    rest_t = (n_year * (n_year + 1) - t_now * (t_now + 1)) / 2.0
+    lines = receipt_lines.where(
+        F.col("store_id").isNotNull() & day_of("date").between(date_lit(year_start(as_of)), date_lit(as_of))
+    ).select("store_id", "product_id", "quantity", F.dayofyear(day_of("date")).alias("t"))
+    priced = with_prices(lines, products)
+    rev = F.col("quantity") * F.col("price_total")
+    sums = priced.groupBy("store_id").agg(
+        F.count_if(F.col("copies").isNotNull()).alias("_priced"),
+        F.coalesce(F.sum(rev), F.lit(0)).cast(REVENUE_TYPE).alias("_sy"),
+        F.coalesce(F.sum(rev * F.col("t")), F.lit(0)).alias("_sty"),
+    ).where(F.col("_priced") > 0)
+    n = float(t_now)
+    sy = F.col("_sy").cast("double")
+    sty = F.col("_sty").cast("double")
+    slope = (F.lit(n) * sty - F.lit(s_t) * sy) / F.lit(n * s_tt - s_t * s_t)
+    fitted = sums.withColumn("slope", slope).withColumn(
+        "intercept", (sy - F.col("slope") * F.lit(s_t)) / F.lit(n)
+    )
+    projected = sy + F.lit(float(rest_days)) * F.col("intercept") + F.col("slope") * F.lit(rest_t)
+    target = target_table(targets).where((F.col("period") == "ytd") & (F.col("kpi") == "revenue")).select(
+        F.col("target")
+    ).withColumn("_one", F.lit(1))
+    return (
+        fitted.withColumn("projected_revenue", projected)
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(target), "_one", "left")
+        .select(
+            "store_id", "slope", "intercept", "projected_revenue",
+            (F.col("projected_revenue") >= F.col("target")).alias("projected_met"),
+        )
+    )
+
+
+REVENUE_TREND_PROJECTION_SQL = """
+WITH l AS (
+  SELECT store_id, dayofyear(CAST(date AS DATE)) AS t, quantity, product_id FROM receipt_lines
+  WHERE store_id IS NOT NULL AND date IS NOT NULL
+    AND CAST(date AS DATE) BETWEEN DATE '${year_start}' AND DATE '${as_of}'),
+p AS (SELECT product_id, sum(unit_price) AS price FROM products GROUP BY product_id),
+d AS (SELECT l.store_id, l.t, sum(l.quantity * p.price) AS y, count(p.product_id) AS priced
+      FROM l LEFT JOIN p ON l.product_id = p.product_id GROUP BY l.store_id, l.t),
+s AS (SELECT store_id, CAST(coalesce(sum(y), 0) AS DOUBLE) AS sy, CAST(coalesce(sum(y * t), 0) AS DOUBLE) AS sty
+      FROM d GROUP BY store_id HAVING sum(priced) > 0),
+c AS (SELECT CAST(dayofyear(DATE '${as_of}') AS DOUBLE) AS n,
+             CAST(dayofyear(make_date(year(DATE '${as_of}'), 12, 31)) AS DOUBLE) AS ny),
+f AS (
+  SELECT s.store_id, (c.n * s.sty - (c.n * (c.n + 1) / 2) * s.sy)
+           / (c.n * (c.n * (c.n + 1) * (2 * c.n + 1) / 6) - (c.n * (c.n + 1) / 2) * (c.n * (c.n + 1) / 2)) AS slope,
+         s.sy, c.n, c.ny FROM s, c),
+g AS (SELECT store_id, slope, (sy - slope * (n * (n + 1) / 2)) / n AS intercept, sy, n, ny FROM f),
+t AS (SELECT min(target) AS target FROM targets WHERE period = 'ytd' AND kpi = 'revenue')
+SELECT store_id, slope, intercept,
+       sy + (ny - n) * intercept + slope * ((ny * (ny + 1) - n * (n + 1)) / 2) AS projected_revenue,
+       sy + (ny - n) * intercept + slope * ((ny * (ny + 1) - n * (n + 1)) / 2) >= t.target AS projected_met
+FROM g, t
+"""

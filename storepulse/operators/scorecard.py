@@ -29,7 +29,7 @@ def target_table(targets: DataFrame) -> DataFrame:
     )
 
 
-def scorecard(summary: DataFrame, targets: DataFrame) -> DataFrame:
+def scorecard(summary: DataFrame, targets: DataFrame, keys: tuple[str, ...] = ("store_id",)) -> DataFrame:
     """Six rows per store of a wide KPI summary: value, target and status.
 
     ``status`` is ``no_data`` when the value is null, ``met`` when the value is
@@ -49,7 +49,7 @@ def scorecard(summary: DataFrame, targets: DataFrame) -> DataFrame:
                     F.col(f"{kpi}_{period}").cast("double").alias("value"),
                 )
             )
-    long = summary.select("store_id", F.inline(F.array(*cells)))
+    long = summary.select(*keys, F.inline(F.array(*cells)))
     scored = long.join(F.broadcast(target_table(targets)), ["period", "kpi"], "left")
     status = (
         F.when(F.col("value").isNull(), "no_data")
@@ -57,7 +57,7 @@ def scorecard(summary: DataFrame, targets: DataFrame) -> DataFrame:
         .otherwise("missed")
     )
     return scored.select(
-        "store_id", "period", "kpi", "position", "display_name", "kind", "value", "target",
+        *keys, "period", "kpi", "position", "display_name", "kind", "value", "target",
         status.alias("status"),
     )
 
