@@ -487,3 +487,42 @@ def late_line_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_trend_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return pace.revenue_trend_projection(t.receipt_lines, t.products, t.targets, as_of(spark))
+
+
+# --- loading sale lines -----------------------------------------------------
+
+
+def sales_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = out_dir(spark)
+    return sales.sales_lines_ingest(
+        Tables(spark, tables_dir).receipt_lines, f"{base}/sales", f"{base}/sales_quarantine"
+    )
+
+
+def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up a backlog of arrivals with one load per quarter of load time, then repeat the last load.
+
+    ``storepulse.until`` (a timestamp) instead runs a single load up to it.
+    """
+    base = out_dir(spark)
+    lines = Tables(spark, tables_dir).receipt_lines
+    table, quarantine = f"{base}/sales", f"{base}/sales_quarantine"
+    configured = param(spark, "until", "")
+    if configured:
+        return sales.incremental_sales_load(lines, table, quarantine, dt.datetime.fromisoformat(configured))
+    bounds = lines.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return sales.incremental_sales_load(lines, table, quarantine, dt.datetime.min)
+    cuts = []
+    year, month = lo.year, ((lo.month - 1) // 3) * 3 + 1
+    while dt.datetime(year, month, 1) <= hi:
+        month += 3
+        if month > 12:
+            year, month = year + 1, month - 12
+        cuts.append(min(dt.datetime(year, month, 1), hi))
+    cuts.append(hi)
+    result = None
+    for until in cuts:
+        result = sales.incremental_sales_load(lines, table, quarantine, until)
+    return result

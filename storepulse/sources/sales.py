@@ -48,3 +48,111 @@ SELECT sales_code, CAST(date AS DATE) AS sale_date, store_id, product_id, quanti
 FROM receipt_lines
 WHERE CAST(date AS DATE) BETWEEN DATE '${year_start}' AND DATE '${as_of}'
 """
+
+
+# --- typed sales table ---------------------------------------------------------
+
+QUARANTINE_COLUMNS = ("sales_code", "date", "store_id", "product_id", "quantity", "loaded_at", "reason")
+
+
+def split_lines(receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into kept typed rows and quarantined rows with a reason.
+
+    A line is quarantined when its date or store is missing - no report can
+    use it; every other line is kept as stored, repeats included.
+    """
+    usable = F.col("date").isNotNull() & F.col("store_id").isNotNull()
+    kept = receipt_lines.where(usable).select(
+        F.col("sales_code").cast("bigint").alias("sales_code"),
+        day_of("date").alias("sale_date"),
+        F.col("store_id").cast("string").alias("store_id"),
+        F.col("product_id").cast("string").alias("product_id"),
+        F.col("quantity").cast("int").alias("quantity"),
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    quarantined = receipt_lines.where(~usable).select(
+        "sales_code", "date", "store_id", "product_id", "quantity", "loaded_at",
+        F.when(F.col("date").isNull(), "null_date").otherwise("null_store").alias("reason"),
+    )
+    return kept, quarantined
+
+
+SALES_TABLE_SCHEMA = (
+    "sales_code bigint, store_id string, product_id string, quantity int, loaded_at timestamp_ntz, sale_date date"
+)
+
+
+def write_sales_table(kept: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write kept lines partitioned by ``sale_date``.
+
+    Range partitioning on (sale_date, store_id, sales_code) keeps each task to a
+    few dates (few files per date) while splitting a busy date over many tasks.
+    """
+    spark = kept.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        kept.repartitionByRange(n, "sale_date", "store_id", "sales_code")
+        .write.mode(mode)
+        .partitionBy("sale_date")
+        .parquet(path)
+    )
+
+
+def read_sales_table(spark, path: str) -> DataFrame:
+    return spark.read.schema(SALES_TABLE_SCHEMA).parquet(path).select(*SALES_COLUMNS)
+
+
+def sales_lines_ingest(receipt_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load raw lines into the typed sales table (replacing it) and the quarantine.
+
+    Returns the kept rows read back from the table.
+    """
+    kept, quarantined = split_lines(receipt_lines)
+    write_sales_table(kept, table_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    return read_sales_table(receipt_lines.sparkSession, table_path)
+
+
+def _loads_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_loads"
+
+
+def last_watermark(spark, table_path: str):
+    """The ``until`` of the latest completed load, or None before the first."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = spark.read.parquet(_loads_path(table_path)).agg(F.max("until").alias("u")).first()
+    except AnalysisException:
+        return None
+    return row["u"] if row else None
+
+
+def incremental_sales_load(receipt_lines: DataFrame, table_path: str, quarantine_path: str, until) -> DataFrame:
+    """Append lines loaded after the last run's watermark and at or before ``until``.
+
+    New lines join the existing date partitions (late lines land in old
+    dates) and unusable ones are appended to the quarantine.  The watermark is
+    recorded after the data, so a run repeated with the same ``until`` adds
+    nothing.  Returns the whole sales table.
+    """
+    spark = receipt_lines.sparkSession
+    previous = last_watermark(spark, table_path)
+    until_lit = F.lit(until).cast("timestamp_ntz")
+    if previous is None or until > previous:
+        window = F.col("loaded_at") <= until_lit
+        if previous is not None:
+            window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
+        kept, quarantined = split_lines(receipt_lines.where(window))
+        write_sales_table(kept, table_path, mode="append")
+        quarantined.write.mode("append").parquet(quarantine_path)
+        spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("append").parquet(
+            _loads_path(table_path)
+        )
+    return read_sales_table(spark, table_path)
+
+
+SALES_LINES_INGEST_SQL = """
+SELECT sales_code, CAST(date AS DATE) AS sale_date, store_id, product_id, quantity, loaded_at
+FROM receipt_lines WHERE date IS NOT NULL AND store_id IS NOT NULL
+"""
