@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
-from storepulse.operators import detail, history, kpis, pace, pricing, products, quality, ranking, returns, stores, tickets
+from storepulse.operators import approx, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
 from storepulse.plans import daily_job, reports
 from storepulse.sinks import snapshots
@@ -526,3 +526,48 @@ def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     for until in cuts:
         result = sales.incremental_sales_load(lines, table, quarantine, until)
     return result
+
+
+# --- approximations, baskets and models -------------------------------------
+
+
+def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx.approx_distinct_products(t.receipt_lines, t.products, as_of(spark))
+
+
+def approx_ticket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx.approx_ticket_quantiles(t.receipt_lines, t.products, as_of(spark))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    k = int(param(spark, "k") or 20)
+    return approx.approx_top_products(Tables(spark, tables_dir).receipt_lines, as_of(spark), k)
+
+
+def frequent_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    start, end = date_range(spark)
+    min_sales = int(param(spark, "minSales", "20"))
+    return baskets.frequent_product_pairs(Tables(spark, tables_dir).receipt_lines, start, end, min_sales)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    start, end = date_range(spark)
+    min_support = float(param(spark, "minSupport", "0.001"))
+    return baskets.frequent_itemsets(Tables(spark, tables_dir).receipt_lines, start, end, min_support)
+
+
+def store_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return segments.store_segments(t.receipt_lines, t.products, as_of(spark), int(param(spark, "segments", "4")))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return forecast.daily_revenue_forecast(t.receipt_lines, t.products, as_of(spark))
+
+
+def target_attainment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return forecast.target_attainment_forecast(t.receipt_lines, t.products, t.targets, as_of(spark))
