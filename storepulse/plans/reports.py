@@ -251,7 +251,8 @@ def daily_outbox(managers: DataFrame, board: DataFrame, as_of: DateLike) -> Data
     return manager_rows.unionByName(board_rows)
 
 
-# Statements of the structured parts of the results (all but the free-form HTML).
+# Statements of the structured parts of the results (all but the free-form HTML);
+# ``$$`` is a literal dollar sign once the parameters are filled in.
 KPI_TABLE_CELLS_SQL = """
 WITH c AS (${scorecard})
 SELECT store_id, period,
@@ -259,10 +260,10 @@ SELECT store_id, period,
        CASE WHEN period = 'daily' THEN 'Day Value' ELSE 'Year Value' END AS value_header,
        list({'name': display_name,
              'value_text': CASE WHEN value IS NULL THEN 'n/a'
-                                WHEN kind = 'currency' THEN '$' || format('{:,.2f}', value)
+                                WHEN kind = 'currency' THEN '$$' || format('{:,.2f}', value)
                                 ELSE CAST(CAST(trunc(value) AS BIGINT) AS VARCHAR) END,
              'target_text': CASE WHEN target IS NULL THEN 'n/a'
-                                 WHEN kind = 'currency' THEN '$' || format('{:,.2f}', CAST(target AS DOUBLE))
+                                 WHEN kind = 'currency' THEN '$$' || format('{:,.2f}', CAST(target AS DOUBLE))
                                  ELSE CAST(CAST(trunc(target) AS BIGINT) AS VARCHAR) END,
              'status': status} ORDER BY position) AS cells
 FROM c GROUP BY store_id, period
@@ -284,10 +285,10 @@ one AS (
   FROM b)
 SELECT r.recipient, '${sender}' AS sender,
        'Daily and YTD Store Revenue Rankings - ${subject_date}' AS subject,
-       coalesce(db, 'n/a') AS daily_best, coalesce('$' || format('{:,.2f}', CAST(dbr AS DOUBLE)), 'n/a') AS daily_best_revenue,
-       coalesce(dw, 'n/a') AS daily_worst, coalesce('$' || format('{:,.2f}', CAST(dwr AS DOUBLE)), 'n/a') AS daily_worst_revenue,
-       coalesce(yb, 'n/a') AS ytd_best, coalesce('$' || format('{:,.2f}', CAST(ybr AS DOUBLE)), 'n/a') AS ytd_best_revenue,
-       coalesce(yw, 'n/a') AS ytd_worst, coalesce('$' || format('{:,.2f}', CAST(ywr AS DOUBLE)), 'n/a') AS ytd_worst_revenue,
+       coalesce(db, 'n/a') AS daily_best, coalesce('$$' || format('{:,.2f}', CAST(dbr AS DOUBLE)), 'n/a') AS daily_best_revenue,
+       coalesce(dw, 'n/a') AS daily_worst, coalesce('$$' || format('{:,.2f}', CAST(dwr AS DOUBLE)), 'n/a') AS daily_worst_revenue,
+       coalesce(yb, 'n/a') AS ytd_best, coalesce('$$' || format('{:,.2f}', CAST(ybr AS DOUBLE)), 'n/a') AS ytd_best_revenue,
+       coalesce(yw, 'n/a') AS ytd_worst, coalesce('$$' || format('{:,.2f}', CAST(ywr AS DOUBLE)), 'n/a') AS ytd_worst_revenue,
        '${board_attachments}' AS attachments
 FROM r, one WHERE r.recipient IS NOT NULL
 """

@@ -44,6 +44,8 @@ def _norm(v):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.000001"))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
