@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
+from storepulse.session import work_dir
 from storepulse.operators import approx, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
 from storepulse.plans import daily_job, reports
@@ -67,21 +68,6 @@ def date_range(spark: SparkSession) -> tuple[dt.date, dt.date]:
     return as_date(param(spark, "fromDate")), as_date(param(spark, "toDate"))
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared scratch folder: the session's checkpoint directory.
-
-    Set one only when the session has none (as on a single machine).
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
-
-
 def out_dir(spark: SparkSession) -> str:
     configured = param(spark, "outDir", "")
     if configured:
@@ -282,33 +268,37 @@ def kpi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_tables(scorecard(spark, tables_dir))
 
 
-def manager_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _message_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Manager and board messages built on one KPI plan (shared by both, so its shuffle is reused)."""
     t = Tables(spark, tables_dir)
-    return reports.manager_messages(
-        recipient_routing(spark, tables_dir),
-        kpi_summary_all(spark, tables_dir),
-        t.targets,
-        store_slugs(spark, tables_dir),
-        as_of(spark),
-        param(spark, "sender"),
-        param(spark, "signature"),
+    period = kpis.period_kpis(t.receipt_lines, t.products, as_of(spark))
+    summary = kpis.kpi_summary(period, require_both=False)
+    routed = recipients.recipient_routing(
+        t.recipients, t.stores, summary, redirect=param(spark, "redirect") or None,
+        placeholder_domain=param(spark, "placeholderDomain"),
     )
+    managers = reports.manager_messages(
+        routed, summary, t.targets, stores.store_slugs(t.stores), as_of(spark),
+        param(spark, "sender"), param(spark, "signature"),
+    )
+    board = reports.board_message(
+        routed, ranking.best_worst_store(ranking.store_ranking(period, t.stores)), as_of(spark),
+        param(spark, "sender"), param(spark, "signature"),
+    )
+    return managers, board
+
+
+def manager_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _message_parts(spark, tables_dir)[0]
 
 
 def board_message(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.board_message(
-        recipient_routing(spark, tables_dir),
-        best_worst_store(spark, tables_dir),
-        as_of(spark),
-        param(spark, "sender"),
-        param(spark, "signature"),
-    )
+    return _message_parts(spark, tables_dir)[1]
 
 
 def daily_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_outbox(
-        manager_messages(spark, tables_dir), board_message(spark, tables_dir), as_of(spark)
-    )
+    managers, board = _message_parts(spark, tables_dir)
+    return reports.daily_outbox(managers, board, as_of(spark))
 
 
 # --- workbooks, snapshots and the daily run ---------------------------------
@@ -438,7 +428,9 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI rows of every report date in the range, written partitioned by report date."""
     target = f"{out_dir(spark)}/kpi_history"
-    _history(spark, tables_dir).write.mode("overwrite").partitionBy("report_date").parquet(target)
+    # One writer per report date: the history holds a few rows per store and date.
+    rows = _history(spark, tables_dir)
+    rows.repartition("report_date").write.mode("overwrite").partitionBy("report_date").parquet(target)
     cols = ("report_date", "period", "store_id", "revenue", "distinct_products", "distinct_sales", "avg_ticket")
     return spark.read.parquet(target).withColumn("report_date", F.col("report_date").cast("date")).select(*cols)
 
@@ -500,8 +492,10 @@ def sales_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catch up a backlog of arrivals with one load per quarter of load time, then repeat the last load.
+    """Catch up a backlog of arrivals in ``storepulse.loadSteps`` loads, then repeat the last one.
 
+    The loads end at evenly spaced points of load time up to the latest
+    ``loaded_at``; repeating the last load must add nothing.
     ``storepulse.until`` (a timestamp) instead runs a single load up to it.
     """
     base = out_dir(spark)
@@ -514,14 +508,8 @@ def incremental_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return sales.incremental_sales_load(lines, table, quarantine, dt.datetime.min)
-    cuts = []
-    year, month = lo.year, ((lo.month - 1) // 3) * 3 + 1
-    while dt.datetime(year, month, 1) <= hi:
-        month += 3
-        if month > 12:
-            year, month = year + 1, month - 12
-        cuts.append(min(dt.datetime(year, month, 1), hi))
-    cuts.append(hi)
+    steps = max(1, int(param(spark, "loadSteps", "4")))
+    cuts = [lo + (hi - lo) * (i + 1) / steps for i in range(steps)] + [hi]
     result = None
     for until in cuts:
         result = sales.incremental_sales_load(lines, table, quarantine, until)

@@ -56,54 +56,70 @@ def store_day_facts(
     Columns: store_id, day, year, day_revenue, day_priced, day_products,
     day_sales, ytd_revenue, ytd_priced, ytd_products, ytd_sales.  With
     ``start``, it must be a 1 January so that the running sums are complete.
+
+    One scan and two aggregations.  Each line is emitted in up to five roles:
+    the (store, day) sums, its (store, day, product) and (store, day, sale)
+    keys, and its (store, year, product) and (store, year, sale) keys whose
+    earliest day is the day the key is first seen in the year.  The first
+    aggregation (map-side combined) reduces every role to distinct keys; the
+    second counts them per store and day.
     """
     priced = _lines(receipt_lines, products, start, end)
-    # One scan, one shuffle: each line feeds the (store, day) sums and the
-    # distinct (store, day, product) and (store, day, sale) keys.
-    kinds = F.array(
-        F.struct(F.lit(0).alias("kind"), F.lit(None).cast("string").alias("pid"), F.lit(None).cast("bigint").alias("code")),
-        F.when(F.col("product_id").isNotNull(),
-               F.struct(F.lit(1).alias("kind"), F.col("product_id").alias("pid"), F.lit(None).cast("bigint").alias("code"))),
-        F.when(F.col("sales_code").isNotNull(),
-               F.struct(F.lit(2).alias("kind"), F.lit(None).cast("string").alias("pid"), F.col("sales_code").alias("code"))),
+    none_s = F.lit(None).cast("string")
+    none_l = F.lit(None).cast("bigint")
+    year_day = F.trunc(F.col("day"), "year")
+
+    def role(n: int, group_day, pid, code, when=None):
+        r = F.struct(F.lit(n).alias("role"), group_day.alias("g"), pid.alias("pid"), code.alias("code"))
+        return F.when(when, r) if when is not None else r
+
+    has_p = F.col("product_id").isNotNull()
+    has_s = F.col("sales_code").isNotNull()
+    roles = F.array(
+        role(0, F.col("day"), none_s, none_l),
+        role(1, F.col("day"), F.col("product_id"), none_l, has_p),
+        role(2, F.col("day"), none_s, F.col("sales_code"), has_s),
+        role(3, year_day, F.col("product_id"), none_l, has_p),
+        role(4, year_day, none_s, F.col("sales_code"), has_s),
     )
     keyed = (
         priced.select("store_id", "day", line_revenue().alias("rev"), is_priced().alias("priced"),
-                      F.explode(kinds).alias("k"))
-        .where(F.col("k").isNotNull())
-        .select("store_id", "day", "k.kind", "k.pid", "k.code",
-                F.when(F.col("k.kind") == 0, F.col("rev")).alias("rev"),
-                F.when(F.col("k.kind") == 0, F.col("priced")).alias("priced"))
-    )
-    grouped = keyed.groupBy("store_id", "day", "kind", "pid", "code").agg(
-        F.sum("rev").alias("rev"), F.count_if("priced").alias("priced")
-    )
-    days = grouped.groupBy("store_id", "day").agg(
-        F.sum(F.when(F.col("kind") == 0, F.col("rev"))).alias("day_revenue_raw"),
-        F.sum(F.when(F.col("kind") == 0, F.col("priced"))).alias("day_priced"),
-        F.count_if(F.col("kind") == 1).alias("day_products"),
-        F.count_if(F.col("kind") == 2).alias("day_sales"),
-    )
-    firsts = (
-        grouped.where(F.col("kind") > 0)
-        .groupBy("store_id", F.year("day").alias("year"), "kind", "pid", "code")
-        .agg(F.min("day").alias("day"))
-        .groupBy("store_id", "day")
-        .agg(
-            F.count_if(F.col("kind") == 1).alias("new_products"),
-            F.count_if(F.col("kind") == 2).alias("new_sales"),
+                      F.explode(roles).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(
+            "store_id", "day", F.col("r.role").alias("role"), F.col("r.g").alias("g"),
+            F.col("r.pid").alias("pid"), F.col("r.code").alias("code"),
+            F.when(F.col("r.role") == 0, F.col("rev")).alias("rev"),
+            F.when(F.col("r.role") == 0, F.col("priced")).alias("priced"),
         )
     )
-    facts = days.join(firsts, ["store_id", "day"], "left").select(
-        "store_id",
-        "day",
-        F.year("day").alias("year"),
-        F.coalesce(F.col("day_revenue_raw"), F.lit(0)).cast(REVENUE_TYPE).alias("day_revenue"),
-        "day_priced",
-        "day_products",
-        "day_sales",
-        F.coalesce(F.col("new_products"), F.lit(0)).alias("new_products"),
-        F.coalesce(F.col("new_sales"), F.lit(0)).alias("new_sales"),
+    distinct_keys = keyed.groupBy("store_id", "role", "g", "pid", "code").agg(
+        F.sum("rev").alias("rev"), F.count_if("priced").alias("priced"), F.min("day").alias("first_day")
+    )
+    # Roles 0-2 belong to their own day; roles 3-4 to the day the key first appears in the year.
+    on_day = F.when(F.col("role") <= 2, F.col("g")).otherwise(F.col("first_day"))
+    facts = (
+        distinct_keys.groupBy("store_id", on_day.alias("day"))
+        .agg(
+            F.sum(F.when(F.col("role") == 0, F.col("rev"))).alias("_rev"),
+            F.sum(F.when(F.col("role") == 0, F.col("priced"))).alias("_priced"),
+            F.count_if(F.col("role") == 0).alias("_lines"),
+            F.count_if(F.col("role") == 1).alias("day_products"),
+            F.count_if(F.col("role") == 2).alias("day_sales"),
+            F.count_if(F.col("role") == 3).alias("new_products"),
+            F.count_if(F.col("role") == 4).alias("new_sales"),
+        )
+        .select(
+            "store_id",
+            "day",
+            F.year("day").alias("year"),
+            F.coalesce(F.col("_rev"), F.lit(0)).cast(REVENUE_TYPE).alias("day_revenue"),
+            F.coalesce(F.col("_priced"), F.lit(0)).alias("day_priced"),
+            "day_products",
+            "day_sales",
+            "new_products",
+            "new_sales",
+        )
     )
     return facts.select(
         "store_id", "day", "year", "day_revenue", "day_priced", "day_products", "day_sales",

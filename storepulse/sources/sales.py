@@ -86,12 +86,11 @@ def write_sales_table(kept: DataFrame, path: str, mode: str = "overwrite") -> No
     """Write kept lines partitioned by ``sale_date``.
 
     Range partitioning on (sale_date, store_id, sales_code) keeps each task to a
-    few dates (few files per date) while splitting a busy date over many tasks.
+    few dates (few files per date) while splitting a busy date over many tasks;
+    adaptive execution merges the ranges of a small load into fewer tasks.
     """
-    spark = kept.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        kept.repartitionByRange(n, "sale_date", "store_id", "sales_code")
+        kept.repartitionByRange("sale_date", "store_id", "sales_code")
         .write.mode(mode)
         .partitionBy("sale_date")
         .parquet(path)

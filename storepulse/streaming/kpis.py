@@ -6,7 +6,7 @@ kept as tables rather than in-memory state.  Each micro-batch:
 1. sums revenue and priced lines per store day;
 2. finds its (store, day, product) and (store, day, sale) keys that no earlier
    batch saw, with an anti-join against the key table restricted to the
-   batch's days (the key table is partitioned by day);
+   batch's months (the key table is partitioned by month);
 3. appends those keys, and writes the batch's per-store-day increments under
    its own batch id.
 
@@ -29,7 +29,7 @@ from storepulse.functions.dates import day_of
 from storepulse.operators.kpis import avg_ticket
 from storepulse.operators.pricing import REVENUE_TYPE, is_priced, line_revenue, price_facts
 
-KEYS_SCHEMA = "store_id string, kind string, key string, batch_id bigint, sale_date date"
+KEYS_SCHEMA = "store_id string, sale_date date, kind string, key string, batch_id bigint, month date"
 DELTAS_SCHEMA = (
     "store_id string, sale_date date, d_revenue decimal(38,2), d_priced bigint, d_products bigint, "
     "d_sales bigint, batch_id bigint"
@@ -61,6 +61,13 @@ class StoreDayIncrements:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of lines (with ``sale_date``) into the increments."""
         spark = lines.sparkSession
+        lines = lines.persist()
+        try:
+            self._apply(spark, lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    def _apply(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
         priced = lines.join(F.broadcast(self.prices), "product_id", "left")
         sums = priced.groupBy("store_id", "sale_date").agg(
             F.sum(line_revenue()).alias("d_revenue"), F.count_if(is_priced()).alias("d_priced")
@@ -74,35 +81,41 @@ class StoreDayIncrements:
                 )
             )
             .distinct()
+            .withColumn("month", F.trunc("sale_date", "month"))
         )
         seen = _read_or_none(spark, self.keys_path, KEYS_SCHEMA)
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).join(
-                keys.select("sale_date").distinct(), "sale_date", "left_semi"
+            # The months a batch touches are few; listing them prunes the key table's partitions.
+            months = [r[0] for r in keys.select("month").distinct().collect()]
+            earlier = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select(
+                "store_id", "sale_date", "kind", "key"
             )
             keys = keys.join(earlier, ["store_id", "sale_date", "kind", "key"], "left_anti")
-        keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
-            "store_id", "kind", "key", "batch_id", "sale_date"
-        ).write.mode("append").partitionBy("sale_date").parquet(self.keys_path)
-        written = (
-            spark.read.schema(KEYS_SCHEMA).parquet(self.keys_path)
-            .where(F.col("batch_id") == batch_id)
-            .select("store_id", "sale_date", "kind", "key")
-            .distinct()
-        )
-        counts = written.groupBy("store_id", "sale_date").agg(
-            F.count_if(F.col("kind") == "p").alias("d_products"),
-            F.count_if(F.col("kind") == "s").alias("d_sales"),
-        )
-        deltas = sums.join(counts, ["store_id", "sale_date"], "full").select(
-            "store_id",
-            "sale_date",
-            F.coalesce(F.col("d_revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("d_revenue"),
-            F.coalesce(F.col("d_priced"), F.lit(0)).alias("d_priced"),
-            F.coalesce(F.col("d_products"), F.lit(0)).alias("d_products"),
-            F.coalesce(F.col("d_sales"), F.lit(0)).alias("d_sales"),
-        )
-        deltas.write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+        fresh = keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            (
+                fresh.select("store_id", "sale_date", "kind", "key", "batch_id", "month")
+                .repartition("month")
+                .sortWithinPartitions("sale_date", "store_id")
+                .write.mode("append")
+                .partitionBy("month")
+                .parquet(self.keys_path)
+            )
+            counts = fresh.groupBy("store_id", "sale_date").agg(
+                F.count_if(F.col("kind") == "p").alias("d_products"),
+                F.count_if(F.col("kind") == "s").alias("d_sales"),
+            )
+            deltas = sums.join(counts, ["store_id", "sale_date"], "full").select(
+                "store_id",
+                "sale_date",
+                F.coalesce(F.col("d_revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("d_revenue"),
+                F.coalesce(F.col("d_priced"), F.lit(0)).alias("d_priced"),
+                F.coalesce(F.col("d_products"), F.lit(0)).alias("d_products"),
+                F.coalesce(F.col("d_sales"), F.lit(0)).alias("d_sales"),
+            )
+            deltas.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The KPI table as of the last completed batch."""

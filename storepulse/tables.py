@@ -20,11 +20,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the per-row work (fact lines, workbook files).
+SPREAD_KEYS = {"receipt_lines": "sales_code", "upload_files": "path"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-distribute a small scan over all task slots.
+
+    A table stored as one large row group is read by a single task, which
+    then does all the per-row work alone.  When the scan has fewer splits than
+    the cluster has task slots, the rows are hash-partitioned on ``key`` first;
+    a large table read from many files is left as it is (no extra shuffle).
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table by name from ``tables_dir``."""
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if name in SPREAD_KEYS:
+        df = spread(df, SPREAD_KEYS[name])
+    return df
 
 
 class Tables:
