@@ -145,27 +145,42 @@ def _expand(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def kpi_history(receipt_lines: DataFrame, products: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """The per-store KPI rows of every report date in [start, end] (both periods)."""
+    """The per-store KPI rows of every report date in [start, end] (both periods).
+
+    Each store-day fact yields, in one generator, its daily row (when the day
+    is a report date with a priced line) and its year-to-date row for every
+    report date it holds for (up to the store's next day with lines).
+    """
     start, end = as_date(start), as_date(end)
     facts = store_day_facts(receipt_lines, products, year_start(start), end)
-    daily = facts.where((F.col("day_priced") > 0) & F.col("day").between(date_lit(start), date_lit(end))).select(
-        F.col("day").alias("report_date"),
-        F.lit("daily").alias("period"),
-        "store_id",
-        F.col("day_revenue").alias("revenue"),
-        F.col("day_products").alias("distinct_products"),
-        F.col("day_sales").alias("distinct_sales"),
-    )
-    ytd = _expand(facts, start, end).where(F.col("ytd_priced") > 0).select(
-        "report_date",
-        F.lit("ytd").alias("period"),
+    year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    valid_to = F.coalesce(F.date_sub(F.lead("day").over(_following()), 1), year_end)
+    lo = F.greatest(F.col("day"), date_lit(start))
+    hi = F.least(F.col("_to"), date_lit(end))
+    entry = "struct<report_date:date,period:string>"
+    ytd_entries = F.when(
+        (F.col("ytd_priced") > 0) & (lo <= hi),
+        F.transform(F.sequence(lo, hi), lambda d: F.struct(d.alias("report_date"), F.lit("ytd").alias("period"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    daily_entry = F.when(
+        (F.col("day_priced") > 0) & F.col("day").between(date_lit(start), date_lit(end)),
+        F.array(F.struct(F.col("day").alias("report_date"), F.lit("daily").alias("period"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    rows = facts.withColumn("_to", valid_to).select(
+        "*", F.explode(F.concat(daily_entry, ytd_entries)).alias("e")
+    )
+    is_daily = F.col("e.period") == "daily"
+    revenue = F.when(is_daily, F.col("day_revenue")).otherwise(F.col("ytd_revenue"))
+    sales = F.when(is_daily, F.col("day_sales")).otherwise(F.col("ytd_sales"))
+    return rows.select(
+        F.col("e.report_date").alias("report_date"),
+        F.col("e.period").alias("period"),
         "store_id",
-        F.col("ytd_revenue").alias("revenue"),
-        F.col("ytd_products").alias("distinct_products"),
-        F.col("ytd_sales").alias("distinct_sales"),
+        revenue.alias("revenue"),
+        F.when(is_daily, F.col("day_products")).otherwise(F.col("ytd_products")).alias("distinct_products"),
+        sales.alias("distinct_sales"),
+        avg_ticket(revenue, sales).alias("avg_ticket"),
     )
-    both = daily.unionByName(ytd)
-    return both.withColumn("avg_ticket", avg_ticket(F.col("revenue"), F.col("distinct_sales")))
 
 
 def ytd_running_revenue(receipt_lines: DataFrame, products: DataFrame) -> DataFrame:

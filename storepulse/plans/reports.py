@@ -113,9 +113,16 @@ def manager_messages(
     sender: str,
     signature: str,
 ) -> DataFrame:
-    """One report message per deliverable manager row of ``routed``."""
+    """One report message per store and address among the deliverable manager rows of ``routed``."""
     as_of = as_date(as_of)
-    managers = routed.where((F.col("audience") == "manager") & F.col("deliverable"))
+    deliverable = routed.where((F.col("audience") == "manager") & F.col("deliverable"))
+    # A message is identified by store and address: repeated recipient rows send
+    # one message (greeting the first manager name in order).
+    managers = (
+        deliverable.groupBy("store_id", "email_out")
+        .agg(F.min(F.struct("manager", "first_name", "store_name")).alias("_m"))
+        .select("store_id", "email_out", "_m.first_name", "_m.store_name")
+    )
     tables = store_tables(managers, summary, targets)
     store_label = F.coalesce(F.col("store_name"), F.col("store_id"))
     body = F.concat(

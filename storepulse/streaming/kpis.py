@@ -68,7 +68,7 @@ class StoreDayIncrements:
             lines.unpersist()
 
     def _apply(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
-        priced = lines.join(F.broadcast(self.prices), "product_id", "left")
+        priced = lines.join(self.prices, "product_id", "left")
         sums = priced.groupBy("store_id", "sale_date").agg(
             F.sum(line_revenue()).alias("d_revenue"), F.count_if(is_priced()).alias("d_priced")
         )
@@ -245,7 +245,7 @@ def start_ytd_revenue(
     Each batch's changed rows are stored under the batch id; the current table
     is the latest row of each store and year.
     """
-    priced = _usable(lines).join(F.broadcast(price_facts(products)), "product_id", "left")
+    priced = _usable(lines).join(price_facts(products), "product_id", "left")
     totals = priced.groupBy("store_id", F.year("sale_date").alias("year")).agg(
         F.sum(line_revenue()).alias("revenue_raw"),
         F.count(F.lit(1)).alias("lines"),
