@@ -559,3 +559,13 @@ def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_attainment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return forecast.target_attainment_forecast(t.receipt_lines, t.products, t.targets, as_of(spark))
+
+
+def store_target_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pace.store_target_gap(period_kpis(spark, tables_dir), t.targets, as_of(spark))
+
+
+def basket_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tickets.basket_size_profile(t.receipt_lines, t.products)

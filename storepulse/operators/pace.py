@@ -205,3 +205,44 @@ SELECT store_id, slope, intercept,
        sy + (ny - n) * intercept + slope * ((ny * (ny + 1) - n * (n + 1)) / 2) >= t.target AS projected_met
 FROM g, t
 """
+
+
+def store_target_gap(kpis: DataFrame, targets: DataFrame, as_of: DateLike) -> DataFrame:
+    """What each store must sell per remaining day of the year to reach its annual revenue target.
+
+    ``required_daily_revenue`` is the revenue still missing spread over the
+    days left (0 once the target is reached; null on the last day of the
+    year); ``daily_average`` is the year-to-date revenue per elapsed day.
+    """
+    as_of = as_date(as_of)
+    elapsed = as_of.timetuple().tm_yday
+    remaining = days_in_year(as_of.year) - elapsed
+    target = target_table(targets).where(F.col("kpi") == "revenue").select("period", "target")
+    ytd = kpis.where(F.col("period") == "ytd").select("period", "store_id", "revenue")
+    missing = F.greatest(F.col("target") - F.col("revenue"), F.lit(0)).cast(REVENUE_TYPE)
+    return ytd.join(F.broadcast(target), "period", "left").select(
+        "store_id",
+        F.col("revenue").alias("revenue_ytd"),
+        "target",
+        missing.alias("missing_revenue"),
+        F.lit(remaining).alias("remaining_days"),
+        (F.col("revenue").cast("double") / F.lit(float(elapsed))).alias("daily_average"),
+        (F.when(F.lit(remaining) > 0, missing.cast("double") / F.lit(float(remaining)))).alias(
+            "required_daily_revenue"
+        ),
+    )
+
+
+STORE_TARGET_GAP_SQL = """
+WITH k AS (${period_kpis}),
+t AS (SELECT min(target) AS target FROM targets WHERE period = 'ytd' AND kpi = 'revenue'),
+c AS (SELECT dayofyear(DATE '${as_of}') AS elapsed,
+             dayofyear(make_date(year(DATE '${as_of}'), 12, 31)) - dayofyear(DATE '${as_of}') AS remaining)
+SELECT k.store_id, k.revenue AS revenue_ytd, t.target,
+       CAST(greatest(t.target - k.revenue, 0) AS DECIMAL(38,2)) AS missing_revenue,
+       CAST(c.remaining AS INTEGER) AS remaining_days,
+       CAST(k.revenue AS DOUBLE) / c.elapsed AS daily_average,
+       CASE WHEN c.remaining > 0 THEN CAST(greatest(t.target - k.revenue, 0) AS DOUBLE) / c.remaining END
+         AS required_daily_revenue
+FROM k, t, c WHERE k.period = 'ytd'
+"""

@@ -51,3 +51,29 @@ LEFT JOIN (SELECT product_id, sum(unit_price) AS unit_price FROM products GROUP
 WHERE l.sales_code IS NOT NULL AND l.store_id IS NOT NULL AND l.date IS NOT NULL
 GROUP BY l.sales_code, l.store_id, CAST(l.date AS DATE)
 """
+
+
+def basket_size_profile(receipt_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and calendar month: sales, and lines, units and revenue per sale.
+
+    Built on the sale tickets, so a sale counts once however many lines it
+    has; it explains moves of the average ticket (more items per sale, or
+    dearer ones).
+    """
+    tickets = sale_tickets(receipt_lines, products).withColumn("month", F.trunc("sale_date", "month"))
+    return tickets.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.avg("lines").alias("avg_lines"),
+        F.avg("units").alias("avg_units"),
+        F.avg(F.col("ticket_revenue").cast("double")).alias("avg_ticket"),
+        F.max("lines").alias("max_lines"),
+    )
+
+
+BASKET_SIZE_PROFILE_SQL = """
+WITH t AS (${sale_tickets})
+SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS sales,
+       avg(lines) AS avg_lines, avg(units) AS avg_units, avg(CAST(ticket_revenue AS DOUBLE)) AS avg_ticket,
+       max(lines) AS max_lines
+FROM t GROUP BY 1, 2
+"""
