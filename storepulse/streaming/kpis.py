@@ -18,6 +18,7 @@ checkpoint records which batches are done.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -117,11 +118,15 @@ class StoreDayIncrements:
         finally:
             fresh.unpersist()
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The KPI table as of the last completed batch."""
+    def current(self, spark: SparkSession, first_day=None, last_day=None) -> DataFrame:
+        """The KPI table as of the last completed batch (optionally only days in a range)."""
         deltas = _read_or_none(spark, self.deltas_path, DELTAS_SCHEMA)
         if deltas is None:
             return spark.createDataFrame([], STORE_DAY_KPIS_SCHEMA)
+        if first_day is not None:
+            deltas = deltas.where(F.col("sale_date") >= F.lit(first_day))
+        if last_day is not None:
+            deltas = deltas.where(F.col("sale_date") <= F.lit(last_day))
         totals = deltas.groupBy("store_id", "sale_date").agg(
             F.sum("d_revenue").cast(REVENUE_TYPE).alias("revenue"),
             F.sum("d_priced").alias("_priced"),
@@ -210,7 +215,11 @@ def start_late_line_routing(
             now_closed = deadline < F.lit(high).cast("timestamp_ntz")
             if before is not None:
                 now_closed = now_closed & (deadline >= F.lit(before).cast("timestamp_ntz"))
-            rows = increments.current(spark).where(now_closed)
+            # Only days whose deadline falls between the two watermarks can close now.
+            shift = dt.timedelta(days=1, hours=int(allowed_hours))
+            first = (before - shift).date() if before is not None else None
+            last = (high - shift).date()
+            rows = increments.current(spark, first, last).where(now_closed)
             rows.write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
             spark.createDataFrame([(high, batch_id)], "watermark timestamp_ntz, batch_id bigint").write.mode(
                 "overwrite"
