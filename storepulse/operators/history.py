@@ -345,72 +345,91 @@ def late_line_restatement(
     report made after it arrived).  It is late for the daily report of its own
     day when that day is before ``known_from``, and for the year-to-date
     reports from its day up to the day before ``known_from`` in the same year.
-    Those spans become +/- events per store and day, and running sums give the
-    late lines and late revenue of every report date.
+
+    One scan: every line adds its revenue (and, when late, itself and its
+    revenue as late) on its own day, and a late line takes itself back out on
+    ``known_from``.  One aggregate per store and day, running sums per store
+    and year, and one generator give the daily and year-to-date rows.
     """
     start, end = as_date(start), as_date(end)
-    lead = F.make_interval(hours=F.lit(24 + int(cutoff_hours)))
-    shifted = F.col("loaded_at") - lead
-    known_from = F.when(
-        shifted == F.date_trunc("day", shifted), day_of(shifted)
-    ).otherwise(F.date_add(day_of(shifted), 1))
-    lines = (
-        receipt_lines.where(
-            F.col("store_id").isNotNull() & F.col("date").isNotNull()
-            & day_of("date").between(date_lit(year_start(start)), date_lit(end))
-        )
-        .select("sales_code", day_of("date").alias("day"), "store_id", "product_id", "quantity",
-                known_from.alias("known_from"))
-    )
-    priced = with_prices(lines, products).withColumn("rev", line_revenue())
-    late = priced.where(F.col("known_from") > F.col("day"))
-
-    daily_late = late.where(F.col("day").between(date_lit(start), date_lit(end))).groupBy("store_id", "day").agg(
-        F.count(F.lit(1)).alias("late_lines"), F.sum("rev").alias("late_rev")
-    )
-    day_rev = priced.where(F.col("day").between(date_lit(start), date_lit(end))).groupBy("store_id", "day").agg(
-        F.sum("rev").alias("cur_rev")
+    shifted = F.col("loaded_at") - F.make_interval(hours=F.lit(24 + int(cutoff_hours)))
+    known_from = F.when(shifted == F.date_trunc("day", shifted), day_of(shifted)).otherwise(
+        F.date_add(day_of(shifted), 1)
+    )
+    lines = receipt_lines.where(
+        F.col("store_id").isNotNull() & F.col("date").isNotNull()
+        & day_of("date").between(date_lit(year_start(start)), date_lit(end))
+    ).select("sales_code", day_of("date").alias("day"), "store_id", "product_id", "quantity",
+             known_from.alias("known_from"))
+    priced = with_prices(lines, products).select(
+        "store_id", "day", "known_from", line_revenue().alias("rev"),
+        (F.col("known_from") > F.col("day")).alias("late"),
+    )
+    money = REVENUE_TYPE
+    on_day = F.struct(
+        F.col("day").alias("event_day"),
+        F.col("rev").cast(money).alias("cur"),
+        F.col("late").cast("bigint").alias("late_plus"),
+        F.when(F.col("late"), F.col("rev")).cast(money).alias("late_rev_plus"),
+        F.col("late").cast("bigint").alias("net_late"),
+        F.when(F.col("late"), F.col("rev")).cast(money).alias("net_late_rev"),
+    )
+    taken_back = F.when(
+        F.col("late") & (F.year("known_from") == F.year("day")),
+        F.struct(
+            F.col("known_from").alias("event_day"),
+            F.lit(None).cast(money).alias("cur"),
+            F.lit(0).cast("bigint").alias("late_plus"),
+            F.lit(None).cast(money).alias("late_rev_plus"),
+            F.lit(-1).cast("bigint").alias("net_late"),
+            (-F.col("rev")).cast(money).alias("net_late_rev"),
+        ),
     )
-    daily = daily_late.join(day_rev, ["store_id", "day"], "left").select(
-        F.col("day").alias("report_date"),
-        F.lit("daily").alias("period"),
-        "store_id",
-        (F.coalesce(F.col("cur_rev"), F.lit(0)) - F.coalesce(F.col("late_rev"), F.lit(0))).cast(REVENUE_TYPE)
-        .alias("reported_revenue"),
-        F.coalesce(F.col("cur_rev"), F.lit(0)).cast(REVENUE_TYPE).alias("current_revenue"),
-        "late_lines",
-    )
-
-    zero = F.lit(0).cast("bigint")
     events = (
-        priced.select("store_id", "day", F.col("rev").alias("d_rev"), zero.alias("d_late"),
-                      F.lit(None).cast(REVENUE_TYPE).alias("d_late_rev"))
-        .unionByName(late.select("store_id", "day", F.lit(None).cast(REVENUE_TYPE).alias("d_rev"),
-                                 F.lit(1).cast("bigint").alias("d_late"), F.col("rev").alias("d_late_rev")))
-        .unionByName(
-            late.where(F.year("known_from") == F.year("day")).select(
-                "store_id", F.col("known_from").alias("day"), F.lit(None).cast(REVENUE_TYPE).alias("d_rev"),
-                F.lit(-1).cast("bigint").alias("d_late"), (-F.col("rev")).alias("d_late_rev"))
+        priced.select("store_id", F.explode(F.array(on_day, taken_back)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .groupBy("store_id", F.col("e.event_day").alias("day"))
+        .agg(
+            F.sum("e.cur").alias("cur"),
+            F.sum("e.late_plus").alias("late_plus"),
+            F.sum("e.late_rev_plus").alias("late_rev_plus"),
+            F.sum("e.net_late").alias("net_late"),
+            F.sum("e.net_late_rev").alias("net_late_rev"),
         )
-        .groupBy("store_id", "day")
-        .agg(F.sum("d_rev").alias("d_rev"), F.sum("d_late").alias("d_late"), F.sum("d_late_rev").alias("d_late_rev"))
         .withColumn("year", F.year("day"))
     )
+    zero = F.lit(0)
     running = events.select(
-        "store_id", "day", "year",
-        F.sum(F.coalesce(F.col("d_rev"), F.lit(0))).over(_running()).alias("cur"),
-        F.sum("d_late").over(_running()).alias("late_lines"),
-        F.sum(F.coalesce(F.col("d_late_rev"), F.lit(0))).over(_running()).alias("late_rev"),
-    )
-    ytd = _expand(running, start, end).where(F.col("late_lines") > 0).select(
-        "report_date",
-        F.lit("ytd").alias("period"),
+        "*",
+        F.sum(F.coalesce(F.col("cur"), zero)).over(_running()).alias("cur_run"),
+        F.sum("net_late").over(_running()).alias("late_run"),
+        F.sum(F.coalesce(F.col("net_late_rev"), zero)).over(_running()).alias("late_rev_run"),
+        F.coalesce(F.date_sub(F.lead("day").over(_following()), 1),
+                   F.make_date(F.col("year"), F.lit(12), F.lit(31))).alias("_to"),
+    )
+    entry = "struct<report_date:date,period:string>"
+    lo = F.greatest(F.col("day"), date_lit(start))
+    hi = F.least(F.col("_to"), date_lit(end))
+    daily_entry = F.when(
+        (F.col("late_plus") > 0) & F.col("day").between(date_lit(start), date_lit(end)),
+        F.array(F.struct(F.col("day").alias("report_date"), F.lit("daily").alias("period"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    ytd_entries = F.when(
+        (F.col("late_run") > 0) & (lo <= hi),
+        F.transform(F.sequence(lo, hi), lambda d: F.struct(d.alias("report_date"), F.lit("ytd").alias("period"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    rows = running.select("*", F.explode(F.concat(daily_entry, ytd_entries)).alias("x"))
+    is_daily = F.col("x.period") == "daily"
+    current = F.when(is_daily, F.coalesce(F.col("cur"), zero)).otherwise(F.col("cur_run"))
+    late_rev = F.when(is_daily, F.coalesce(F.col("late_rev_plus"), zero)).otherwise(F.col("late_rev_run"))
+    return rows.select(
+        F.col("x.report_date").alias("report_date"),
+        F.col("x.period").alias("period"),
         "store_id",
-        (F.col("cur") - F.col("late_rev")).cast(REVENUE_TYPE).alias("reported_revenue"),
-        F.col("cur").cast(REVENUE_TYPE).alias("current_revenue"),
-        "late_lines",
+        (current - late_rev).cast(REVENUE_TYPE).alias("reported_revenue"),
+        current.cast(REVENUE_TYPE).alias("current_revenue"),
+        F.when(is_daily, F.col("late_plus")).otherwise(F.col("late_run")).alias("late_lines"),
     )
-    return daily.unionByName(ytd)
 
 
 # Reference statements: each report date is evaluated by brute force over its own window.

@@ -116,24 +116,29 @@ def chain_kpis(receipt_lines: DataFrame, products: DataFrame, as_of: DateLike) -
 
     All lines with a store id count together, unknown stores included; a sale
     code used by two stores counts once.  ``stores`` is the number of
-    per-store KPI rows of the period.
+    per-store KPI rows of the period - the stores with a priced line - counted
+    in the same aggregate.
     """
     as_of = as_date(as_of)
     lines = ytd_lines(receipt_lines, as_of).select(
         "sales_code", "sale_date", "store_id", "product_id", "quantity"
     )
     priced = tag_periods(with_prices(lines, products), as_of)
-    per_store = (
-        priced.groupBy("period", "store_id")
-        .agg(F.count_if(is_priced()).alias("_priced"))
-        .where(F.col("_priced") > 0)
-        .groupBy("period")
-        .agg(F.count(F.lit(1)).alias("stores"))
+    agg = priced.groupBy("period").agg(
+        F.sum(line_revenue()).alias("_revenue"),
+        F.count_if(is_priced()).alias("_priced"),
+        F.count_distinct("product_id").alias("distinct_products"),
+        F.count_distinct("sales_code").alias("distinct_sales"),
+        F.count_distinct(F.when(is_priced(), F.col("store_id"))).alias("stores"),
     )
-    chain = kpi_aggregate(priced, ["period"])
-    return chain.join(per_store, "period", "left").select(
-        "period", "revenue", "distinct_products", "distinct_sales", "avg_ticket",
-        F.coalesce(F.col("stores"), F.lit(0)).alias("stores"),
+    revenue = F.coalesce(F.col("_revenue"), F.lit(0)).cast(REVENUE_TYPE)
+    return agg.where(F.col("_priced") > 0).select(
+        "period",
+        revenue.alias("revenue"),
+        "distinct_products",
+        "distinct_sales",
+        avg_ticket(revenue, F.col("distinct_sales")).alias("avg_ticket"),
+        "stores",
     )
 
 
