@@ -39,7 +39,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.000001"))
     if isinstance(v, dt.datetime):
@@ -53,8 +53,16 @@ def _norm(v):
     return v
 
 
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.4f}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_sort_text(y) for y in x) + ")"
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), _sort_text(x)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
