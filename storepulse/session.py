@@ -16,11 +16,14 @@ _SHIPPED: set[int] = set()
 def work_dir(spark: SparkSession) -> str:
     """Shared scratch folder: the session's checkpoint directory.
 
-    One is set only when the session has none (as on a single machine).
+    On a cluster it must name shared storage (``spark.checkpoint.dir``); only a
+    single-machine session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
