@@ -347,7 +347,7 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         manifest = store_workbook_export(spark, tables_dir)
     finally:
         spark.conf.unset(PREFIX + "outDir")
-    decoded = workbooks.read_workbook_files(manifest.repartition("path"), base)
+    decoded = workbooks.read_workbook_files(manifest, base)
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
