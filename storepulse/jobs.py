@@ -5,16 +5,26 @@ DataFrame.  Run parameters come from the Spark session configuration, so a
 scheduler passes them with ``--conf``; unset keys fall back to the defaults
 below.
 
-=========================  ==============================================
-``storepulse.asOf``        report date (ISO), default 2024-11-29
-``storepulse.fromDate``    first report date of range jobs
-``storepulse.toDate``      last report date of range jobs
-``storepulse.outDir``      output folder of jobs that write files
-``storepulse.sender``      sender address of report messages
-``storepulse.signature``   signature line of report messages
-``storepulse.redirect``    optional test mailbox LOCAL@DOMAIN
-``storepulse.placeholderDomain``  domain of placeholder addresses
-=========================  ==============================================
+==================================  ===============================================
+``storepulse.asOf``                 report date (ISO), default 2024-11-29
+``storepulse.fromDate``             first report date of range jobs (2023-10-01)
+``storepulse.toDate``               last report date of range jobs (2024-12-31)
+``storepulse.outDir``               output folder of jobs that write files
+``storepulse.sender``               sender address of report messages
+``storepulse.signature``            signature line of report messages
+``storepulse.redirect``             optional test mailbox LOCAL@DOMAIN
+``storepulse.placeholderDomain``    domain of placeholder addresses
+``storepulse.cutoffHours``          hours after midnight a daily report is made (6)
+``storepulse.allowedHours``         lateness after which a line is late (30)
+``storepulse.metric``               KPI ranked by the metric ranking (revenue)
+``storepulse.k``                    size of top-k reports (10 per store, 20 chain)
+``storepulse.threshold``            z score of revenue anomalies (3)
+``storepulse.minSales``             baskets a frequent pair needs (20)
+``storepulse.minSupport``           share of baskets a frequent set needs (0.001)
+``storepulse.segments``             number of store segments (4)
+``storepulse.loadSteps``            loads of a backlog catch-up (4)
+``storepulse.until``                end of a single incremental load (timestamp)
+==================================  ===============================================
 
 When ``storepulse.outDir`` is unset, writing jobs use a fresh folder under the
 session's checkpoint directory (``spark.checkpoint.dir``), which on a cluster
