@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storepulse.functions.dates import DateLike, as_date
 from storepulse.operators import detail, kpis, ranking
