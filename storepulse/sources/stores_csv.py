@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.headers import normalise_headers
@@ -12,7 +14,7 @@ def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may be quoted with ``"`` (inner quotes doubled) and may hold commas,
     quotes, line breaks and outer blanks, which are kept; an empty unquoted
-    field is null.  Headers are lower-cased with spaces turned into ``_``;
+    field is null and a quoted empty field is empty text.  Headers are lower-cased with spaces turned into ``_``;
     two headers that normalise alike are an error.
     """
     raw = (
@@ -20,13 +22,19 @@ def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        # An empty unquoted field is null; a quoted empty field is the empty
+        # text, so no real value may stand for null.
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
         .csv(path)
     )
-    named = raw.toDF(*normalise_headers(raw.columns))
+    # Spark renames headers that differ only by case; check the header line as written.
+    first = spark.read.text(path).first()
+    written = next(csv.reader([first[0].lstrip("\ufeff")])) if first else raw.columns
+    named = raw.toDF(*normalise_headers(written))
     return named.select(named["store_id"].cast("string"), named["store_name"].cast("string"))
 
 
