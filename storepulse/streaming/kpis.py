@@ -118,9 +118,48 @@ class StoreDayIncrements:
         finally:
             fresh.unpersist()
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.state_dir}/base"
+
+    def _increments(self, spark: SparkSession) -> DataFrame | None:
+        """The latest compacted base plus every increment written after it."""
+        deltas = _read_or_none(spark, self.deltas_path, DELTAS_SCHEMA)
+        base = _read_or_none(spark, self.base_path, BASE_SCHEMA)
+        if base is None:
+            return deltas
+        version = base.agg(F.max("upto")).first()[0]
+        kept = base.where(F.col("upto") == version).withColumn("batch_id", F.col("upto")).drop("upto")
+        if deltas is None:
+            return kept
+        return kept.unionByName(deltas.where(F.col("batch_id") > version))
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> None:
+        """Fold the increments of batches up to ``upto_batch`` into one base version.
+
+        Reads of the current table then scan the base and only later
+        increments.  Earlier increments stay where they are (a retention job
+        may remove them); a base version is rewritten whole if compaction runs
+        again for the same batch.
+        """
+        increments = self._increments(spark)
+        if increments is None:
+            return
+        folded = (
+            increments.where(F.col("batch_id") <= upto_batch)
+            .groupBy("store_id", "sale_date")
+            .agg(
+                F.sum("d_revenue").cast(REVENUE_TYPE).alias("d_revenue"),
+                F.sum("d_priced").alias("d_priced"),
+                F.sum("d_products").alias("d_products"),
+                F.sum("d_sales").alias("d_sales"),
+            )
+        )
+        folded.write.mode("overwrite").parquet(f"{self.base_path}/upto={upto_batch}")
+
     def current(self, spark: SparkSession, first_day=None, last_day=None) -> DataFrame:
         """The KPI table as of the last completed batch (optionally only days in a range)."""
-        deltas = _read_or_none(spark, self.deltas_path, DELTAS_SCHEMA)
+        deltas = self._increments(spark)
         if deltas is None:
             return spark.createDataFrame([], STORE_DAY_KPIS_SCHEMA)
         if first_day is not None:
@@ -139,6 +178,11 @@ class StoreDayIncrements:
         )
 
 
+BASE_SCHEMA = (
+    "store_id string, sale_date date, d_revenue decimal(38,2), d_priced bigint, d_products bigint, "
+    "d_sales bigint, upto bigint"
+)
+
 STORE_DAY_KPIS_SCHEMA = (
     "store_id string, sale_date date, revenue decimal(38,2), distinct_products bigint, "
     "distinct_sales bigint, avg_ticket double"

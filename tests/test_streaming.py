@@ -73,6 +73,10 @@ def test_store_day_kpis_stream_matches_batch(spark, tmp_path):
         q, inc = kpis.start_store_day_kpis(line_stream(spark, str(tmp_path / "src"), 1), e.products,
                                            str(tmp_path / "state"), str(tmp_path / "ck"))
         q.awaitTermination()
+        if inc is not None and _ == 1:
+            inc.compact(spark, upto_batch=0)
+    assert rows(inc.current(spark)) == rows(_daily_truth(e))
+    inc.compact(spark, upto_batch=10)
     assert rows(inc.current(spark)) == rows(_daily_truth(e))
 
 
