@@ -21,16 +21,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 # Tables whose rows carry the per-row work (fact lines, workbook files).
-SPREAD_KEYS = {"receipt_lines": "sales_code", "upload_files": "path"}
+SPREAD_TABLES = ("receipt_lines", "upload_files")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute a small scan over all task slots.
+def spread(df: DataFrame) -> DataFrame:
+    """Distribute a scan with few splits over all task slots.
 
     A table stored as one large row group is read by a single task, which
     then does all the per-row work alone.  When the scan has fewer splits than
-    the cluster has task slots, the rows are hash-partitioned on ``key`` first;
-    a large table read from many files is left as it is (no extra shuffle).
+    the cluster has task slots, the rows are dealt round-robin to all slots
+    first (no key, so no value - not even a null held by many rows - can
+    crowd one task); a large table read from many files is left as it is.
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
@@ -40,7 +41,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
         return df
     if splits >= slots:
         return df
-    return df.repartition(slots, key)
+    return df.repartition(slots)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,8 +49,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
     df = spark.read.parquet(table_path(tables_dir, name))
-    if name in SPREAD_KEYS:
-        df = spread(df, SPREAD_KEYS[name])
+    if name in SPREAD_TABLES:
+        df = spread(df)
     return df
 
 
