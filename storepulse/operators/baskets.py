@@ -32,12 +32,20 @@ def baskets(receipt_lines: DataFrame, start: DateLike, end: DateLike) -> DataFra
     )
 
 
+def _spread(items: DataFrame) -> DataFrame:
+    """Keep the baskets on all task slots (the miner works per partition)."""
+    return items.repartition(max(items.sparkSession.sparkContext.defaultParallelism, 1))
+
+
 def _mine(basket_items: DataFrame, min_count: int, total: int, max_size: int | None = None) -> DataFrame:
     if total == 0:
         return basket_items.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     # FP-growth keeps sets seen in at least ceil(minSupport * total) baskets.
     support = (min_count - 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=min(max(support, 0.0), 1.0), minConfidence=1.0).fit(basket_items)
+    slots = max(basket_items.sparkSession.sparkContext.defaultParallelism, 1)
+    model = FPGrowth(
+        itemsCol="items", minSupport=min(max(support, 0.0), 1.0), minConfidence=1.0, numPartitions=slots
+    ).fit(basket_items)
     found = model.freqItemsets
     if max_size is not None:
         found = found.where(F.size("items") <= max_size)
@@ -46,7 +54,7 @@ def _mine(basket_items: DataFrame, min_count: int, total: int, max_size: int | N
 
 def frequent_itemsets(receipt_lines: DataFrame, start: DateLike, end: DateLike, min_support: float = 0.001) -> DataFrame:
     """Every product set contained in at least ceil(min_support x baskets) baskets."""
-    items = baskets(receipt_lines, start, end).select("items").cache()
+    items = _spread(baskets(receipt_lines, start, end).select("items")).cache()
     total = items.count()
     min_count = max(1, math.ceil(min_support * total))
     found = _mine(items, min_count, total)
@@ -61,7 +69,7 @@ def frequent_itemsets(receipt_lines: DataFrame, start: DateLike, end: DateLike,
 
 def frequent_product_pairs(receipt_lines: DataFrame, start: DateLike, end: DateLike, min_sales: int = 20) -> DataFrame:
     """Unordered pairs of products bought together in at least ``min_sales`` baskets."""
-    items = baskets(receipt_lines, start, end).select("items").cache()
+    items = _spread(baskets(receipt_lines, start, end).select("items")).cache()
     total = items.count()
     found = _mine(items, min_sales, total, max_size=2).where(F.size("items") == 2)
     pair = F.array_sort("items")
