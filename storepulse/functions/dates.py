@@ -74,3 +74,8 @@ def subject_date(value: DateLike) -> str:
 def month_day(value: DateLike) -> str:
     """``MM/DD`` form used in message bodies."""
     return as_date(value).strftime("%m/%d")
+
+
+def timestamp_lit(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

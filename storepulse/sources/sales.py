@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import DateLike, day_between, day_of, year_start
+from storepulse.functions.dates import DateLike, day_between, day_of, timestamp_lit, year_start
 
 SALES_COLUMNS = ("sales_code", "sale_date", "store_id", "product_id", "quantity", "loaded_at")
 
@@ -137,11 +137,11 @@ def incremental_sales_load(receipt_lines: DataFrame, table_path: str, quarantine
     """
     spark = receipt_lines.sparkSession
     previous = last_watermark(spark, table_path)
-    until_lit = F.lit(until).cast("timestamp_ntz")
+    until_lit = timestamp_lit(until)
     if previous is None or until > previous:
         window = F.col("loaded_at") <= until_lit
         if previous is not None:
-            window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
+            window = window & (F.col("loaded_at") > timestamp_lit(previous))
         kept, quarantined = split_lines(receipt_lines.where(window))
         write_sales_table(kept, table_path, mode="append")
         quarantined.write.mode("append").parquet(quarantine_path)

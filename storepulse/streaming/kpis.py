@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.dates import day_of
+from storepulse.functions.dates import day_of, timestamp_lit
 from storepulse.operators.kpis import avg_ticket
 from storepulse.operators.pricing import REVENUE_TYPE, is_priced, line_revenue, price_facts
 
@@ -256,9 +256,9 @@ def start_late_line_routing(
             deadline = F.col("sale_date").cast("timestamp_ntz") + F.make_interval(
                 days=F.lit(1), hours=F.lit(int(allowed_hours))
             )
-            now_closed = deadline < F.lit(high).cast("timestamp_ntz")
+            now_closed = deadline < timestamp_lit(high)
             if before is not None:
-                now_closed = now_closed & (deadline >= F.lit(before).cast("timestamp_ntz"))
+                now_closed = now_closed & (deadline >= timestamp_lit(before))
             # Only days whose deadline falls between the two watermarks can close now.
             shift = dt.timedelta(days=1, hours=int(allowed_hours))
             first = (before - shift).date() if before is not None else None

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from storepulse.functions.dates import timestamp_lit
 from storepulse.operators import history
 from storepulse.operators.kpis import period_kpis
 from tests.fixtures import LINES, Edge, ts
@@ -55,7 +56,7 @@ def test_restatement_equals_brute_force(spark):
     expected = []
     for d in _dates():
         made = dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1, hours=cutoff)
-        known = e.receipt_lines.where(F.col("loaded_at") <= F.lit(made).cast("timestamp_ntz"))
+        known = e.receipt_lines.where(F.col("loaded_at") <= timestamp_lit(made))
         now = {(r[0], r[1]): r[2] for r in period_kpis(e.receipt_lines, e.products, d).collect()}
         then = {(r[0], r[1]): r[2] for r in period_kpis(known, e.products, d).collect()}
         window = {
@@ -65,7 +66,7 @@ def test_restatement_equals_brute_force(spark):
         for period, cond in window.items():
             late = (
                 e.receipt_lines.where(cond & F.col("store_id").isNotNull())
-                .where(F.col("loaded_at") > F.lit(made).cast("timestamp_ntz"))
+                .where(F.col("loaded_at") > timestamp_lit(made))
                 .groupBy("store_id").count().collect()
             )
             late_by_store = {r[0]: r[1] for r in late}
