@@ -353,7 +353,7 @@ def late_line_restatement(
     """
     start, end = as_date(start), as_date(end)
     shifted = F.col("loaded_at") - F.make_interval(hours=F.lit(24 + int(cutoff_hours)))
-    known_from = F.when(shifted == F.date_trunc("day", shifted), day_of(shifted)).otherwise(
+    known_from = F.when(shifted == day_of(shifted).cast("timestamp_ntz"), day_of(shifted)).otherwise(
         F.date_add(day_of(shifted), 1)
     )
     lines = receipt_lines.where(
