@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import line_quality, mixing, ngram_join, packing, personal_data, toxicity, url_reputation
+from storepulse.llm import language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
 
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -78,3 +78,21 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = line_quality.fit_line_model(docs, table(spark, tables_dir, "labels"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"]
     return line_quality.judge_quality(docs, model).select(*columns)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return vector_join.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under models that never saw the held-out fold."""
+    held_out = fold(5) == 1
+    scores = language_model.score_texts(table(spark, tables_dir, "documents"), ~held_out, tokenizer_file())
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    kept = repeated_passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
