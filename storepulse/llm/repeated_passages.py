@@ -4,7 +4,8 @@ A byte goes when a 50-byte string that covers it also starts in a document with
 
 1. Of the 20-byte strings in every 50 bytes the one with the smallest hash is its anchor.  Equal
    50-byte strings have equal anchors, so only anchors found in several documents are followed up.
-2. The bytes around these anchors, each distinct context once, are dealt to tasks by anchor.  A task sorts the
+   Where the strings around an anchor are the same wherever it occurs, its first document owns them.
+2. Where they differ, as at the edges of a passage, the bytes around the anchor are dealt to tasks, each distinct context once.  A task sorts the
    rotations of two shards of its contexts into Burrows-Wheeler transforms and merges them: the order in
    which the shards interleave is refined symbol by symbol, without sorting the suffixes again.  After 50
    refinements, the runs of equal prefixes are the repeated strings, and each gets its smallest doc_id.
@@ -20,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.text_scan import chunks, list_column, mix, text_buffers
+from storepulse.llm.text_scan import RangeHash, chunks, mix, text_buffers
 from storepulse.llm.work_tables import stored
 from storepulse.session import ship_package
 
 LENGTH, ANCHOR = 50, 20
 SHARD_BYTES = 500_000  # of contexts, on average
 BROADCAST_ROWS = 1_000_000  # of keys; more are joined by a shuffle
+ROW = ["doc_id", "mark"]  # tells rows apart, also when they repeat a doc_id
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -125,9 +127,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch):
             data, at = text_buffers(part.column("text"))
             text, code, start, number = anchors(data, at)
-            ids, keys = part.column("doc_id").to_numpy(), part.column("key").to_numpy()
-            columns = [code, ids[text], keys[text], (start - at[text]).astype(np.int32), number.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "key", "start", "number"])
+            context = RangeHash(data)(start, start + number + LENGTH - 1) if len(start) else start.astype(np.uint64)
+            place = (part.column("mark").to_numpy()[text] << 36) | ((start - at[text]) << 5) | (number - 1)
+            columns = [code, context.view(np.int64), part.column("doc_id").to_numpy()[text], place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "context", "doc_id", "place"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,16 +138,15 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch):
             data, at = text_buffers(part.column("text"))
             raw, rows = data.tobytes(), []
-            for a, doc, key, runs in zip(at.tolist(), part.column("doc_id").to_pylist(), part.column("key").to_pylist(), part.column("runs").to_pylist()):
-                rows += [(r["anchor"], doc, key, r["start"], raw[a + r["start"] : a + r["start"] + r["number"] + LENGTH - 1]) for r in runs]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc_id", "key", "start", "context"])
+            for a, runs in zip(at.tolist(), part.column("runs").to_pylist()):
+                rows += [(r["anchor"], r["context"], raw[a + r["start"] : a + r["start"] + r["number"] + LENGTH - 1]) for r in runs]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int64(), pa.binary()])], ["anchor", "context", "bytes"])
 
 
 def _resolve(table: pa.Table) -> pa.Table:
     table = table.sort_by("anchor")
-    contexts, codes = table.column("context").to_pylist(), table.column("code").to_numpy()
+    contexts, codes = table.column("bytes").to_pylist(), table.column("context").to_numpy()
     low, whole = lowest_owner(contexts, table.column("low").to_numpy())
     size = np.array([len(c) for c in contexts])
     which = np.repeat(np.arange(len(size)), size)[whole]
@@ -152,7 +154,7 @@ def _resolve(table: pa.Table) -> pa.Table:
     low = low[whole]
     first = np.flatnonzero(np.concatenate([[True], (which[1:] != which[:-1]) | (low[1:] != low[:-1])]))
     number = np.diff(np.append(first, len(which)))
-    return pa.table({"code": codes[which[first]], "offset": offset[first].astype(np.int32), "number": number.astype(np.int32), "owner": low[first]})
+    return pa.table({"anchor": table.column("anchor").to_numpy()[which[first]], "context": codes[which[first]], "offset": offset[first].astype(np.int32), "number": number.astype(np.int32), "owner": low[first]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +179,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _small(keys: DataFrame) -> DataFrame:
     """Keys to send to every task when they are few; otherwise both sides are shuffled."""
+    keys = keys.select(ROW).distinct()
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
@@ -190,26 +193,37 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("mark", F.pmod(F.xxhash64("text"), F.lit(1 << 27)))
     known = docs.where("doc_id IS NOT NULL")
-    runs = known.mapInArrow(_runs, "anchor long, doc_id long, key long, start int, number int")
+
+    # A whole copy of an earlier text has nothing of its own.
+    whole = stored(known.select(*ROW, F.octet_length("text").alias("size"), F.md5("text").alias("text")), "whole-texts")
+    origin = whole.where(F.col("size") >= LENGTH).groupBy("text").agg(F.min("doc_id").alias("origin"))
+    copies = stored(whole.join(origin, "text").where("doc_id > origin").select(*ROW, F.lit(0).alias("start"), F.col("size").alias("end")).distinct(), "copies")
+
+    runs = known.join(_small(copies), ROW, "left_anti").mapInArrow(_runs, "anchor long, context long, doc_id long, place long")
     same = Window.partitionBy("anchor")
-    met = runs.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high")
-    followed = stored(met.select("anchor", "key", "start", "number").distinct().groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "number")).alias("runs")), "anchor-runs")
-
-    # Rows that repeat a document give the same contexts; one of them is enough.
-    texts = known.join(_small(followed.select("key")), "key", "left_semi").dropDuplicates(["key"]).join(followed, "key")
-    found = texts.mapInArrow(_contexts, "anchor long, doc_id long, key long, start int, context binary")
-    found = stored(found.withColumn("code", F.xxhash64("anchor", "context")), "contexts")
-    distinct = found.groupBy("code").agg(F.min("doc_id").alias("low"), F.first("anchor").alias("anchor"), F.first("context").alias("context"))
-    size = found.agg(F.sum(F.length("context"))).first()[0] or 0
+    met = {"low": F.min("doc_id"), "high": F.max("doc_id"), "one": F.min("context"), "other": F.max("context")}
+    runs = runs.withColumns({name: value.over(same) for name, value in met.items()}).where("low < high AND NOT (one = other AND doc_id = low)")
+    place = F.col("place")
+    runs = runs.withColumns({"mark": F.shiftright(place, 36), "start": F.shiftright(place, 5).bitwiseAND((1 << 31) - 1).cast("int"), "number": (place.bitwiseAND(31) + 1).cast("int")})
+    runs = stored(runs.select("anchor", "context", *ROW, "start", "number", (F.col("one") == F.col("other")).alias("settled")), "anchor-runs")
+
+    open_ = runs.where("NOT settled")
+    first = open_.groupBy("anchor", "context").agg(F.min("doc_id").alias("low"), F.min_by(F.struct(*ROW, "start", "number"), F.struct(*ROW, "start")).alias("at"))
+    first = stored(first, "distinct-contexts")
+    asked = first.select("at.*", "anchor", "context").groupBy(ROW).agg(F.collect_list(F.struct("anchor", "context", "start", "number")).alias("runs"))
+    texts = known.join(_small(asked), ROW, "left_semi").dropDuplicates(ROW).join(asked, ROW)
+    found = texts.select("text", "runs").mapInArrow(_contexts, "anchor long, context long, bytes binary").join(first.select("anchor", "context", "low"), ["anchor", "context"])
+    size = first.agg(F.sum(F.col("at.number") + LENGTH - 1)).first()[0] or 0
     share = F.pmod(F.xxhash64("anchor"), F.lit(size // (2 * SHARD_BYTES) + 1))
-    owners = distinct.groupBy(share.alias("share")).applyInArrow(_resolve, "code long, offset int, number int, owner long")
-    covered = found.select("code", "doc_id", "key", "start").join(owners, "code").where("owner < doc_id")
+    owners = found.groupBy(share.alias("share")).applyInArrow(_resolve, "anchor long, context long, offset int, number int, owner long")
+
     begin = F.col("start") + F.col("offset")
-    spans = covered.groupBy("key").agg(F.collect_list(F.struct(begin.alias("start"), (begin + F.col("number") + LENGTH - 1).alias("end"))).alias("spans"))
-    spans = stored(spans, "covered-spans")
+    covered = open_.drop("number").join(owners, ["anchor", "context"]).where("owner < doc_id").select(*ROW, begin.alias("start"), (begin + F.col("number") + LENGTH - 1).alias("end"))
+    covered = covered.union(runs.where("settled").select(*ROW, "start", F.col("start") + F.col("number") + LENGTH - 1)).union(copies)
+    spans = stored(covered.groupBy(ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "covered-spans")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    touched = docs.join(_small(spans.select("key")), "key", "left_semi").join(spans, "key")
-    others = docs.join(_small(spans.select("key")), "key", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    touched = docs.join(_small(spans), ROW, "left_semi").join(spans, ROW)
+    others = docs.join(_small(spans), ROW, "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return touched.unionByName(others).select("doc_id", "text", "spans").mapInArrow(_cut, schema)

@@ -62,6 +62,22 @@ def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES
         start = end
 
 
+class RangeHash:
+    """Hashes of any ranges of bytes, each in constant time after one pass."""
+
+    def __init__(self, data: np.ndarray, fold: bool = False):
+        powers = np.full((2, len(data) + 1), _STEP)
+        powers[1] = _STEP_INVERSE
+        powers[:, 0] = _U(1)
+        np.multiply.accumulate(powers, axis=1, out=powers)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((_FOLDED_CODE if fold else _BYTE_CODE)[data] * powers[0, :-1], out=self.total[1:])
+        self.inverse = powers[1]
+
+    def __call__(self, start: np.ndarray, end: np.ndarray, salt: int = 0) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.inverse[start] + _U(salt))
+
+
 def by_chunk(column: pa.Array, work) -> pa.Array:
     """Apply ``work`` (text column -> array) to runs of rows of bounded size and join the results."""
     batch = pa.RecordBatch.from_arrays([column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column], ["text"])
@@ -95,21 +111,14 @@ def scan_words(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray = NOT_BL
     after[-1:] = False
     after[:-1] = inside[1:]
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    power = np.full(n + 1, _STEP)
-    power[0] = _U(1)
-    np.multiply.accumulate(power, out=power)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED_CODE if fold else _BYTE_CODE)[data] * power[:-1], out=total[1:])
-    inverse = np.full(n + 1, _STEP_INVERSE)
-    inverse[0] = _U(1)
-    np.multiply.accumulate(inverse, out=inverse)
-    code = mix((total[end] - total[start]) * inverse[start])
+    hashes = RangeHash(data, fold)
+    code = hashes(start, end)
     first = np.searchsorted(start, at)
     doc = np.repeat(np.arange(len(at) - 1), np.diff(first))
     begun = []
     for k in openings:
         cut = np.minimum(start + k, end)
-        begun.append(np.where(cut < end, mix((total[cut] - total[start]) * inverse[start] + _U(k)), _U(0)))
+        begun.append(np.where(cut < end, hashes(start, cut, k), _U(0)))
     return Words(start, end, doc, code, first, begun)
 
 
