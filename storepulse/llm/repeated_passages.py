@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.text_scan import RangeHash, chunks, mix, text_buffers
-from storepulse.llm.work_tables import stored
+from storepulse.llm.work_tables import few, stored
 from storepulse.session import ship_package
 
 LENGTH, ANCHOR = 50, 20
 SHARD_BYTES = 500_000  # of contexts, on average
-BROADCAST_ROWS = 1_000_000  # of keys; more are joined by a shuffle
 ROW = ["doc_id", "mark"]  # tells rows apart, also when they repeat a doc_id
 
 _U = np.uint64
@@ -66,17 +65,19 @@ def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def rotations(data: np.ndarray) -> np.ndarray:
     """Starts of all rotations of ``data`` in sorted order, by doubling the compared length."""
-    n, rank, length = len(data), data.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while length < n:
-        key = rank * (n + 256) + np.roll(rank, -length)
-        order = np.argsort(key, kind="stable")
+    n, length = len(data), 6
+    key = np.zeros(n, np.int64)
+    for k in range(length):
+        key = (key << 8) | np.roll(data, -k)
+    while True:
+        order = np.argsort(key)
         new = np.concatenate([[False], key[order][1:] != key[order][:-1]])
+        if length >= n or new.sum() == n - 1:
+            break
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)
+        key = rank * n + np.roll(rank, -length)
         length *= 2
-        if new.sum() == n - 1:
-            break
     return order
 
 
@@ -177,12 +178,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _small(keys: DataFrame) -> DataFrame:
-    """Keys to send to every task when they are few; otherwise both sides are shuffled."""
-    keys = keys.select(ROW).distinct()
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut from each text of ``docs`` (doc_id, text) what documents with smaller ids have already.
 
@@ -201,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     origin = whole.where(F.col("size") >= LENGTH).groupBy("text").agg(F.min("doc_id").alias("origin"))
     copies = stored(whole.join(origin, "text").where("doc_id > origin").select(*ROW, F.lit(0).alias("start"), F.col("size").alias("end")).distinct(), "copies")
 
-    runs = known.join(_small(copies), ROW, "left_anti").mapInArrow(_runs, "anchor long, context long, doc_id long, place long")
+    runs = known.join(few(copies.select(ROW).distinct()), ROW, "left_anti").mapInArrow(_runs, "anchor long, context long, doc_id long, place long")
     same = Window.partitionBy("anchor")
     met = {"low": F.min("doc_id"), "high": F.max("doc_id"), "one": F.min("context"), "other": F.max("context")}
     runs = runs.withColumns({name: value.over(same) for name, value in met.items()}).where("low < high AND NOT (one = other AND doc_id = low)")
@@ -213,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first = open_.groupBy("anchor", "context").agg(F.min("doc_id").alias("low"), F.min_by(F.struct(*ROW, "start", "number"), F.struct(*ROW, "start")).alias("at"))
     first = stored(first, "distinct-contexts")
     asked = first.select("at.*", "anchor", "context").groupBy(ROW).agg(F.collect_list(F.struct("anchor", "context", "start", "number")).alias("runs"))
-    texts = known.join(_small(asked), ROW, "left_semi").dropDuplicates(ROW).join(asked, ROW)
+    texts = known.join(few(asked.select(ROW).distinct()), ROW, "left_semi").dropDuplicates(ROW).join(asked, ROW)
     found = texts.select("text", "runs").mapInArrow(_contexts, "anchor long, context long, bytes binary").join(first.select("anchor", "context", "low"), ["anchor", "context"])
     size = first.agg(F.sum(F.col("at.number") + LENGTH - 1)).first()[0] or 0
     share = F.pmod(F.xxhash64("anchor"), F.lit(size // (2 * SHARD_BYTES) + 1))
@@ -224,6 +219,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     covered = covered.union(runs.where("settled").select(*ROW, "start", F.col("start") + F.col("number") + LENGTH - 1)).union(copies)
     spans = stored(covered.groupBy(ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "covered-spans")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    touched = docs.join(_small(spans), ROW, "left_semi").join(spans, ROW)
-    others = docs.join(_small(spans), ROW, "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    touched = docs.join(few(spans.select(ROW).distinct()), ROW, "left_semi").join(spans, ROW)
+    others = docs.join(few(spans.select(ROW).distinct()), ROW, "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return touched.unionByName(others).select("doc_id", "text", "spans").mapInArrow(_cut, schema)

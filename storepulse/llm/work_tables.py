@@ -5,9 +5,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storepulse.session import work_dir
 
+BROADCAST_ROWS = 1_000_000  # short rows that may be sent to every task
+
+
+def few(rows: DataFrame) -> DataFrame:
+    """Short rows to join with texts: sent to the texts while they are few, else both sides are shuffled."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the session's shared work folder and read it back."""
