@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
 from storepulse.llm.text_scan import chunks, list_column, mix, scan_words, shingle_sets, text_buffers
-from storepulse.llm.work_tables import stored
+from storepulse.llm.work_tables import few, stored
 from storepulse.session import ship_package
 
 PARTS = 48  # signatures of a set
@@ -88,8 +88,12 @@ def _whole_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                sets = [s for s in _sets(part.column("text"), size) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
+                sets, wanted = _sets(part.column("text"), size), part.column("set_key").to_pylist()
+                # Another row may repeat the doc_id with a different text.
+                right = [i for i, (s, key) in enumerate(zip(sets, wanted)) if len(s) and _set_key(s) == key]
+                part = part.take(pa.array(right, pa.int64()))
+                shingles = pa.array([sets[i].tobytes() for i in right], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("grp"), part.column("set_key"), part.column("blocks"), shingles], ["grp", "set_key", "blocks", "shingles"])
 
     return run
 
@@ -190,15 +194,14 @@ def _joined(rows: DataFrame, percent: int, *by: str) -> DataFrame:
 
 
 def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """Links (a, b) that connect all sets of ``sets`` (grp, set_key, shingles) that are similar within a group.
+    """Links (a, b) that connect all sets of ``sets`` (grp, set_key, blocks, shingles) that are similar within a group.
 
     Not every similar pair is returned, but enough pairs to connect all that are
-    similar.  Groups over ``BLOCK`` sets are dealt to blocks that share some
+    similar.  Groups of several ``blocks`` are dealt to them, and the blocks share some
     pivot sets.  After that, the sets outside the largest connected part meet every
     block, so that no link is lost.
     """
-    size = sets.groupBy("grp").agg(F.count("*").alias("size"))
-    sets = sets.join(size, "grp").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("known", F.col("set_key"))
+    sets = sets.withColumn("known", F.col("set_key"))
     block = F.pmod(F.xxhash64("set_key", F.lit("block")), F.col("blocks")).cast("int")
     sets = stored(sets.withColumn("block", block), "candidate-sets")
     large = sets.where("blocks > 1")
@@ -248,9 +251,11 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = groups.select(F.col("node").alias("set_key"), F.col("component").alias("grp"))
 
     # One document of each candidate set is read again for its whole set.
-    chosen = linkable.select("doc_id", "set_key").join(groups, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    whole = docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_whole_sets(size), "set_key long, shingles binary")
-    links = similarity_links(whole.dropDuplicates(["set_key"]).join(groups, "set_key"), percent)
+    chosen = linkable.select("doc_id", "set_key").join(groups, "set_key").groupBy("set_key", "grp").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(chosen, "candidates")
+    sizes = chosen.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    whole = docs.join(few(chosen.join(sizes, "grp")), "doc_id").select("text", "grp", "set_key", "blocks")
+    links = similarity_links(whole.mapInArrow(_whole_sets(size), "grp long, set_key long, blocks int, shingles binary"), percent)
 
     parts = connected_components(links).withColumnRenamed("node", "set_key")
     own = F.coalesce("set_key", F.xxhash64("doc_id", F.lit("no words")))
