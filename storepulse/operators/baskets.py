@@ -1,7 +1,8 @@
 """Products bought together: frequent pairs and frequent item sets.
 
 A basket is one sale - a non-null sales code with its store and calendar
-day - holding the set of its non-null products.  Item sets are mined with
+day - holding the set of its non-null products.  Pairs are counted directly.
+Item sets of any size are mined with
 Spark's parallel FP-growth, which grows conditional trees per item group
 instead of enumerating every pair of every basket; only sets that reach the
 minimum count are ever produced.  Baskets without any product are not counted.
@@ -37,18 +38,16 @@ def _spread(items: DataFrame) -> DataFrame:
     return items.repartition(max(items.sparkSession.sparkContext.defaultParallelism, 1))
 
 
-def _mine(basket_items: DataFrame, min_count: int, total: int, max_size: int | None = None) -> DataFrame:
+def _mine(basket_items: DataFrame, min_count: int, total: int) -> DataFrame:
     if total == 0:
         return basket_items.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     # FP-growth keeps sets seen in at least ceil(minSupport * total) baskets.
     support = (min_count - 0.5) / total
     slots = max(basket_items.sparkSession.sparkContext.defaultParallelism, 1)
     model = FPGrowth(
-        itemsCol="items", minSupport=min(max(support, 0.0), 1.0), minConfidence=1.0, numPartitions=slots
+        itemsCol="items", minSupport=support, minConfidence=1.0, numPartitions=slots
     ).fit(basket_items)
     found = model.freqItemsets
-    if max_size is not None:
-        found = found.where(F.size("items") <= max_size)
     return found
 
 
@@ -68,16 +67,23 @@ def frequent_itemsets(receipt_lines: DataFrame, start: DateLike, end: DateLike,
 
 
 def frequent_product_pairs(receipt_lines: DataFrame, start: DateLike, end: DateLike, min_sales: int = 20) -> DataFrame:
-    """Unordered pairs of products bought together in at least ``min_sales`` baskets."""
-    items = _spread(baskets(receipt_lines, start, end).select("items")).cache()
-    total = items.count()
-    found = _mine(items, min_sales, total, max_size=2).where(F.size("items") == 2)
-    pair = F.array_sort("items")
-    return found.select(
-        pair[0].alias("product_a"),
-        pair[1].alias("product_b"),
-        F.col("freq").alias("sales"),
-        (F.col("freq") / F.lit(float(total))).alias("support"),
+    """Unordered pairs of products bought together in at least ``min_sales`` baskets.
+
+    Products that are in fewer baskets by themselves are dropped first.  The pairs of
+    each remaining basket are then counted with partial aggregation.
+    """
+    sale = ["sales_code", "store_id", "sale_date"]
+    items = baskets(receipt_lines, start, end)
+    total = items.agg(F.count("*").alias("total"))
+    lines = items.select(*sale, F.explode("items").alias("product_id"))
+    often = lines.groupBy("product_id").count().where(F.col("count") >= min_sales).select("product_id")
+    kept = lines.join(often, "product_id").groupBy(*sale).agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    first = kept.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("sales")).where(F.col("sales") >= min_sales)
+    # The total is a single row.
+    return counted.crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "sales", (F.col("sales") / F.col("total").cast("double")).alias("support")
     )
 
 
