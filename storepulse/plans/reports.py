@@ -16,7 +16,7 @@ from storepulse.operators.scorecard import scorecard
 
 TITLES = {"daily": ("Daily Values", "Day Value"), "ytd": ("YTD Values", "Year Value")}
 BOARD_FOLDER = "board_of_directors"
-MARKER = "&#9689;"
+MET, NOT_MET = "&#10003;", "&#10007;"  # check mark and cross
 
 OUTBOX_COLUMNS = (
     "report_date", "audience", "store_id", "recipient", "sender", "subject", "html_body",
@@ -61,21 +61,19 @@ def kpi_tables(cards: DataFrame) -> DataFrame:
             F.lit("<tr><td>"), html_escape(c["name"]),
             F.lit("</td><td>"), html_escape(c["value_text"]),
             F.lit("</td><td>"), html_escape(c["target_text"]),
-            F.lit('</td><td style="color: '),
-            F.when(c["status"] == "met", F.lit("green")).otherwise(F.lit("red")),
-            F.lit(f'; font-size: 18pt;">{MARKER}</td></tr>'),
+            F.when(c["status"] == "met", F.lit(f'</td><td style="color:green">{MET}')).otherwise(F.lit(f'</td><td style="color:red">{NOT_MET}')),
+            F.lit("</td></tr>"),
         ),
     )
     html = F.concat(
-        F.lit('<div class="kpi-table"><p style="text-align: center; font-size: 16pt;"><b>'),
+        F.lit("<section><h3>"),
         html_escape(F.col("title")),
-        F.lit('</b></p><table border="1" cellpadding="10" cellspacing="0" '
-              'style="border-collapse: collapse; text-align: center; width: 100%;">'
+        F.lit('</h3><table class="kpis">'
               "<thead><tr><th>Indicator</th><th>"),
         html_escape(F.col("value_header")),
         F.lit("</th><th>Target</th><th>Scenario</th></tr></thead><tbody>"),
         F.array_join(row_html, ""),
-        F.lit("</tbody></table></div>"),
+        F.lit("</tbody></table></section>"),
     )
     return (
         grouped.select("store_id", "period", title.alias("title"), header.alias("value_header"),
@@ -126,17 +124,14 @@ def manager_messages(
     tables = store_tables(managers, summary, targets)
     store_label = F.coalesce(F.col("store_name"), F.col("store_id"))
     body = F.concat(
-        F.lit("<html><body style=\"font-family: Calibri, sans-serif;\"><p>Good morning, "),
+        F.lit("<html><body><p>Hello "),
         html_escape(F.coalesce(F.col("first_name"), F.lit(""))),
-        F.lit(f"</p><p>Here are the results of {month_day(as_of)} for "),
+        F.lit("</p><h2>"),
         html_escape(store_label),
-        F.lit(":</p><table style=\"width: 100%; border-collapse: collapse;\"><tr>"
-              "<td style=\"width: 50%; vertical-align: top; padding: 10px;\">"),
+        F.lit(f", {month_day(as_of)}</h2>"),
         F.col("daily_html"),
-        F.lit("</td><td style=\"width: 50%; vertical-align: top; padding: 10px;\">"),
         F.col("ytd_html"),
-        F.lit("</td></tr></table><p>The attached workbook holds this year's sale lines of the store."
-              "</p><p>Kind regards,</p><p>"),
+        F.lit("<p>All sale lines of this year are in the attached workbook.</p><p>"),
         html_escape(F.lit(signature)),
         F.lit("</p></body></html>"),
     )
@@ -191,25 +186,18 @@ def board_message(
             texts[f"{period}_{which}"] = or_na(name)
             texts[f"{period}_{which}_revenue"] = or_na(currency_text(F.col(f"{period}_{which}_rev")))
 
-    def item(label: str, color: str, key: str) -> list[Column]:
-        return [
-            F.lit(f'<li><span style="color: {color};">{label}:</span> <b>'),
-            html_escape(F.col(key)),
-            F.lit("</b> with a revenue of <b>"),
-            html_escape(F.col(f"{key}_revenue")),
-            F.lit("</b>.</li>"),
-        ]
+    def row(period: str, which: str) -> list[Column]:
+        key = f"{period}_{which}"
+        return [F.lit(f"<tr><td>{which}</td><td>"), html_escape(F.col(key)), F.lit("</td><td>"), html_escape(F.col(f"{key}_revenue")), F.lit("</td></tr>")]
 
     body = F.concat(
-        F.lit("<html><body style=\"font-family: Calibri, sans-serif;\"><p>Dear Board,</p>"
-              "<p>Here are the revenue rankings of our stores.</p>"
-              f"<p><b>Daily performance ({month_day(as_of)}):</b></p><ul>"),
-        *item("Best store", "green", "daily_best"),
-        *item("Worst store", "red", "daily_worst"),
-        F.lit(f"</ul><p><b>Year-to-date performance ({as_of.year}):</b></p><ul>"),
-        *item("Best store", "green", "ytd_best"),
-        *item("Worst store", "red", "ytd_worst"),
-        F.lit("</ul><p>The full daily and year-to-date rankings are attached.</p><p>Kind regards,</p><p>"),
+        F.lit(f"<html><body><h2>Store revenue, {month_day(as_of)}</h2><table><tr><th colspan=\"3\">Day</th></tr>"),
+        *row("daily", "best"),
+        *row("daily", "worst"),
+        F.lit(f"<tr><th colspan=\"3\">{as_of.year} to date</th></tr>"),
+        *row("ytd", "best"),
+        *row("ytd", "worst"),
+        F.lit("</table><p>Both complete rankings are attached as workbooks.</p><p>"),
         html_escape(F.lit(signature)),
         F.lit("</p></body></html>"),
     )
