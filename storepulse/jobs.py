@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
-from storepulse.session import work_dir
+from storepulse.session import qualified, work_dir
 from storepulse.operators import approx, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
 from storepulse.plans import daily_job, reports
@@ -81,7 +81,8 @@ def date_range(spark: SparkSession) -> tuple[dt.date, dt.date]:
 def out_dir(spark: SparkSession) -> str:
     configured = param(spark, "outDir", "")
     if configured:
-        return configured
+        # Without a scheme, tasks would write to their own disk.
+        return configured if "://" in configured or spark.sparkContext.master.startswith("local") else qualified(spark, configured)
     return f"{work_dir(spark)}/reports-{uuid.uuid4().hex}"
 
 
@@ -440,9 +441,11 @@ def kpi_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{out_dir(spark)}/kpi_history"
     # One writer per report date: the history holds a few rows per store and date.
     rows = _history(spark, tables_dir)
-    rows.repartition("report_date").write.mode("overwrite").partitionBy("report_date").parquet(target)
+    writer = rows.repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("report_date").parquet(target)  # other dates stay
     cols = ("report_date", "period", "store_id", "revenue", "distinct_products", "distinct_sales", "avg_ticket")
-    return spark.read.parquet(target).withColumn("report_date", F.col("report_date").cast("date")).select(*cols)
+    start, end = date_range(spark)
+    return spark.read.schema(rows.schema).parquet(target).where(F.col("report_date").between(start, end)).select(*cols)
 
 
 def ytd_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
-
 
 def work_dir(spark: SparkSession) -> str:
     """Shared scratch folder: the session's checkpoint directory.
@@ -29,6 +27,12 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark resolves it to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
 def package_zip() -> bytes:
     """This package's Python sources as a zip archive."""
     root = os.path.dirname(os.path.abspath(__file__))
@@ -51,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
     ``--py-files`` simply gets it twice.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, "_storepulse_shipped", False):
         return
     from storepulse.sinks.files import write_file
 
@@ -59,4 +63,4 @@ def ship_package(spark: SparkSession) -> None:
     name = f"storepulse-{uuid.uuid4().hex}.zip"
     write_file(base, name, package_zip())
     sc.addPyFile(f"{base}/{name}")
-    _SHIPPED.add(id(sc))
+    sc._storepulse_shipped = True

@@ -17,6 +17,8 @@ from pyarrow import fs as pafs
 def _filesystem(base: str) -> tuple[pafs.FileSystem, str]:
     if base.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + base[len("file:"):].lstrip("/")
+    if base.startswith(("s3a://", "s3n://")):  # Hadoop's names for the same store
+        base = "s3://" + base.split("://", 1)[1]
     if "://" in base:
         return pafs.FileSystem.from_uri(base)
     return pafs.LocalFileSystem(), base
@@ -32,12 +34,6 @@ def write_file(base: str, relative_path: str, data: bytes) -> int:
     return len(data)
 
 
-def file_exists(base: str, relative_path: str) -> bool:
-    filesystem, root = _filesystem(base)
-    info = filesystem.get_file_info(posixpath.join(root.rstrip("/"), relative_path))
-    return info.type == pafs.FileType.File
-
-
 def read_file(base: str, relative_path: str) -> bytes:
     filesystem, root = _filesystem(base)
     with filesystem.open_input_stream(posixpath.join(root.rstrip("/"), relative_path)) as stream:
