@@ -139,7 +139,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     labelled documents the model takes every line for content.
     """
     chosen = labels.where("quality IN (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
-    rows = docs.select("doc_id", F.substr("text", F.lit(1), F.lit(20_000)).alias("text")).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(sample).toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(sample).toArrow()
     if not rows.num_rows:
         return LineModel.fit([], [])
     doc, _, features = line_features(*text_buffers(rows.column("text")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.text_scan import LETTERS, by_chunk, list_column, scan_words, text_buffers
 from storepulse.session import ship_package
 
-SAMPLE = 20_000  # labelled documents the model is fitted on, at most
+SAMPLE = 8_000  # labelled documents the model is fitted on, at most
 OPENINGS = (5, 6, 7)  # bytes of a word's beginnings that are features beside the word
 THRESHOLD = 0.3  # score from which a text counts as toxic
 
