@@ -107,11 +107,12 @@ class _Node:
         self.run, self.next, self.ends, self.low, self.high, self.group = run, {}, [], size, size, group
 
 
-def linked_sets(sets: list[np.ndarray], percent: int, group: list[int]) -> list[int]:
+def linked_sets(sets: list[np.ndarray], percent: int, group: list[int], asks: list[bool] | None = None) -> list[int]:
     """Group the sets whose similarity reaches ``percent``, directly or over others.
 
     ``sets`` hold distinct numbers; ``group`` gives groups already known, as the
-    index of one member each.  Returns the final groups in the same form.
+    index of one member each.  Sets for which ``asks`` is false are not compared with each other.
+    Returns the final groups in the same form.
     """
     group = list(group)
 
@@ -127,10 +128,12 @@ def linked_sets(sets: list[np.ndarray], percent: int, group: list[int]) -> list[
     ordered = [np.sort(rank[at[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
     mine = np.zeros(len(codes), bool)
     top: dict[int, _Node] = {}
-    for i, numbers in enumerate(ordered):
+    asks = asks or [True] * len(sets)
+    for i in sorted(range(len(sets)), key=asks.__getitem__):
+        numbers = ordered[i]
         n = len(numbers)
         mine[numbers] = True
-        stack = [(node, 0, 0) for node in top.values()]
+        stack = [(node, 0, 0) for node in top.values()] if asks[i] else []
         while stack:
             node, overlap, depth = stack.pop()
             if node.group >= 0 and root(node.group) == root(i):
@@ -183,14 +186,14 @@ def _join_block(percent: int):
         keys, known = table.column("set_key").to_pylist(), table.column("known").to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         first: dict[int, int] = {}
-        groups = linked_sets(sets, percent, [first.setdefault(k, i) for i, k in enumerate(known)])
+        groups = linked_sets(sets, percent, [first.setdefault(k, i) for i, k in enumerate(known)], table.column("asks").to_pylist())
         return pa.table({"a": pa.array(keys, pa.int64()), "b": pa.array([keys[g] for g in groups], pa.int64())})
 
     return run
 
 
 def _joined(rows: DataFrame, percent: int, *by: str) -> DataFrame:
-    return rows.select(*by, "set_key", "known", "shingles").groupBy(*by).applyInArrow(_join_block(percent), "a long, b long").where("a <> b")
+    return rows.select(*by, "set_key", "known", "asks", "shingles").groupBy(*by).applyInArrow(_join_block(percent), "a long, b long").where("a <> b")
 
 
 def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -201,7 +204,7 @@ def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     pivot sets.  After that, the sets outside the largest connected part meet every
     block, so that no link is lost.
     """
-    sets = sets.withColumn("known", F.col("set_key"))
+    sets = sets.withColumn("known", F.col("set_key")).withColumn("asks", F.lit(True))
     block = F.pmod(F.xxhash64("set_key", F.lit("block")), F.col("blocks")).cast("int")
     sets = stored(sets.withColumn("block", block), "candidate-sets")
     large = sets.where("blocks > 1")
@@ -219,6 +222,7 @@ def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     outside = large.where("outside").groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rounds"))
     turn = F.pmod(F.xxhash64("set_key", F.lit("turn")), F.col("rounds")).cast("int")
     inner = large.join(outside, "grp").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
+    inner = inner.withColumn("asks", F.col("outside") & (F.col("turn") == turn))
     outer = large.where("outside").join(outside, "grp").withColumn("turn", turn).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     outer = outer.where("other <> block").withColumn("block", F.col("other").cast("int")).drop("other")
     # A set outside that belongs to the block and meets it in its own turn is there once already.
