@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +72,18 @@ class WordTokenizer:
         return b"".join([known[run] for run in runs])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, so that a worker's later tasks know the words of its earlier ones."""
+    return WordTokenizer(path)
+
+
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, nth int"
 
 
 def _cut(tokenizer_path: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, end = WordTokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
+        coder, end = word_tokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             data, at = text_buffers(batch.column(1))

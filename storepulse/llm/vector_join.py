@@ -20,9 +20,9 @@ from storepulse.llm.text_scan import mix
 from storepulse.llm.work_tables import stored
 from storepulse.session import ship_package
 
-TABLES = 12
-BLOCKS = 2  # lattice points that name a cell together
-SCALE = 0.55  # of the projections; larger makes cells finer
+TABLES = 16
+BLOCKS = 3  # lattice points that name a cell together
+SCALE = 0.45  # of the projections; larger makes cells finer
 PROBES = 3  # neighbouring cells that a vector also enters
 BLOCK = 1000  # vectors of a cell compared in one task
 
@@ -136,10 +136,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     hashed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(_hashed, "vec_id long, unit binary, cells array<long>")
     own = F.when(F.col("unit").isNotNull(), F.xxhash64("unit")).otherwise(F.xxhash64("vec_id", F.lit("alone"), F.monotonically_increasing_id()))
     hashed = stored(hashed.withColumn("key", own), "hashed-vectors")
-    distinct = hashed.where("unit IS NOT NULL").dropDuplicates(["key"])
-    rows = stored(distinct.select("key", "unit", F.explode(F.array_distinct("cells")).alias("cell")), "cell-vectors")
-    sizes = rows.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    rows = rows.join(sizes, "cell").withColumn("mine", F.pmod(F.xxhash64("key", F.lit("block")), F.col("blocks")).cast("int"))
+    distinct = stored(hashed.where("unit IS NOT NULL").groupBy("key").agg(F.first("unit").alias("unit"), F.first("cells").alias("cells")), "distinct-vectors")
+    entries = distinct.select("key", F.explode(F.array_distinct("cells")).alias("cell"))
+    sizes = entries.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    # Most cells hold one vector; only for the others are the vectors themselves sent along.
+    sizes = stored(sizes, "shared-cells")
+    rows = stored(entries.join(sizes, "cell"), "cell-entries").join(distinct.select("key", "unit"), "key")
+    rows = rows.withColumn("mine", F.pmod(F.xxhash64("key", F.lit("block")), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     mine, other = F.col("mine"), F.col("other")
     rows = rows.select("cell", "blocks", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j"), "key", "unit", F.when(mine == other, 2).when(mine < other, 0).otherwise(1).alias("side"))
