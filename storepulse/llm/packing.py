@@ -26,6 +26,7 @@ END_ID = 0  # appended to every document
 
 
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_BETWEEN = b"`"  # a word of its own between others, with one id
 
 
 class WordTokenizer:
@@ -36,10 +37,11 @@ class WordTokenizer:
     it.  The memory is emptied when it holds ``keep`` runs.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.between,) = self.tokenizer.encode(_BETWEEN.decode(), add_special_tokens=False).ids
         self.keep = keep
         self.known: dict[bytes, bytes] = {}
 
@@ -53,9 +55,19 @@ class WordTokenizer:
                 new.update(part for part in (word, marks) if part not in known)
             else:
                 new.add(run)
-        parts = list(new)
-        for part, coded in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)):
-            known[part] = np.array(coded.ids, "<u4").tobytes()
+        # One call for all: the parts are told apart by a mark between them that none of them holds.
+        alone = [part for part in new if _BETWEEN in part or b"<|" in part]
+        parts = list(new.difference(alone))
+        if parts:
+            joined = f" {_BETWEEN.decode()} ".join([p.decode() for p in parts])
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids)).tolist()
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(parts, ends, strict=True):
+                known[part] = raw[4 * start : 4 * end]
+                start = end + 1
+        for part in alone:
+            known[part] = np.array(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         for run, word, marks in split:
             known[run] = known[word] + known[marks]
 
