@@ -21,6 +21,7 @@ below.
 ``storepulse.threshold``            z score of revenue anomalies (3)
 ``storepulse.minSales``             baskets a frequent pair needs (20)
 ``storepulse.minSupport``           share of baskets a frequent set needs (0.001)
+``storepulse.minShare``             share of stores that sell a product others miss (0.5)
 ``storepulse.segments``             number of store segments (4)
 ``storepulse.loadSteps``            loads of a backlog catch-up (4)
 ``storepulse.until``                end of a single incremental load (timestamp)
@@ -41,7 +42,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
 from storepulse.session import qualified, work_dir
-from storepulse.operators import approx, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
+from storepulse.operators import approx, assortment, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
 from storepulse.plans import daily_job, reports
 from storepulse.sinks import snapshots
@@ -197,6 +198,20 @@ def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.returns_by_store(t.receipt_lines, t.products, as_of(spark))
 
 
+def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.product_return_rates(Tables(spark, tables_dir).receipt_lines, as_of(spark))
+
+
+def product_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return assortment.product_mix_by_store(t.receipt_lines, t.products, t.product_categories, as_of(spark))
+
+
+def assortment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return assortment.assortment_gaps(product_sales_by_store(spark, tables_dir), t.products, t.stores, float(param(spark, "minShare", "0.5")))
+
+
 # --- input tables and data quality ------------------------------------------
 
 

@@ -38,6 +38,21 @@ def returns_by_store(receipt_lines: DataFrame, products: DataFrame, as_of: DateL
     )
 
 
+def product_return_rates(receipt_lines: DataFrame, as_of: DateLike) -> DataFrame:
+    """Units sold and returned per store and product in the year to date, and their ratio.
+
+    ``return_rate`` is null when nothing was sold, and exceeds 1 when more came
+    back than was sold this year.  Products need not be in the catalog.
+    """
+    quantity = F.col("quantity")
+    lines = ytd_lines(receipt_lines, as_of).where(F.col("product_id").isNotNull() & (quantity != 0))
+    units = lines.groupBy("store_id", "product_id").agg(
+        F.sum(F.greatest(quantity, F.lit(0))).alias("sold_units"),
+        F.sum(F.greatest(-quantity, F.lit(0))).alias("returned_units"),
+    )
+    return units.withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"), F.col("sold_units")))
+
+
 RETURNS_BY_STORE_SQL = """
 WITH l AS (
   SELECT CAST(date AS DATE) AS d, store_id, product_id, quantity FROM receipt_lines
@@ -56,3 +71,15 @@ SELECT period, store_id, return_lines, CAST(-units AS BIGINT) AS units_returned,
        CASE WHEN sold <> 0 THEN CAST(-value AS DOUBLE) / CAST(sold AS DOUBLE) END AS return_share
 FROM a WHERE return_lines > 0
 """
+
+PRODUCT_RETURN_RATES_SQL = """
+SELECT store_id, product_id, CAST(sold AS BIGINT) AS sold_units, CAST(returned AS BIGINT) AS returned_units,
+       CASE WHEN sold > 0 THEN CAST(returned AS DOUBLE) / sold END AS return_rate
+FROM (
+  SELECT store_id, product_id, coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS sold,
+         coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS returned
+  FROM receipt_lines
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND quantity <> 0
+    AND CAST(date AS DATE) BETWEEN DATE '${year_start}' AND DATE '${as_of}'
+  GROUP BY store_id, product_id)
+"""

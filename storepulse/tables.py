@@ -1,7 +1,7 @@
 """Access to the input tables.
 
-The reporting jobs read six tables, each stored as one Parquet dataset under a
-common folder: ``stores``, ``products``, ``recipients``, ``targets``,
+The reporting jobs read seven tables, each stored as one Parquet dataset under a
+common folder: ``stores``, ``products``, ``product_categories``, ``recipients``, ``targets``,
 ``receipt_lines`` and ``upload_files``.  Reading is lazy; Catalyst pushes the
 filters and column selections of each query down into the Parquet scan.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("stores", "products", "recipients", "targets", "receipt_lines", "upload_files")
+TABLES = ("stores", "products", "product_categories", "recipients", "targets", "receipt_lines", "upload_files")
 
 # Columns of the sale-line table, in stored order.
 LINE_COLUMNS = ("sales_code", "date", "store_id", "product_id", "quantity", "loaded_at")
