@@ -8,6 +8,8 @@ then applied to every piece where it lies; pieces are never gathered.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,12 +31,47 @@ _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _BETWEEN = b"`"  # a word of its own between others, with one id
 
 
+_PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch  # one word to the tokenizer, with nothing to normalise
+
+
+class PlainWords:
+    """Ids of plain words, by the merges of a tokenizer file whose words end with a suffix.
+
+    The merges are applied in bulk by a faster encoder, which takes the line feed for the suffix.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocab, suffix = model["vocab"], model["end_of_word_suffix"]
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # bytes that stand for themselves in the file
+        letter = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in shown)}
+        byte = {c: b for b, c in letter.items()}
+        tokens = [(bytes([b]), c) for b, c in letter.items()] + [(bytes([b, 10]), c + suffix) for b, c in letter.items()]
+        for merge in model["merges"]:
+            token = "".join(merge.split(" ") if isinstance(merge, str) else merge)
+            tokens.append((bytes(byte[c] for c in token.removesuffix(suffix)) + b"\n" * token.endswith(suffix), token))
+        self.ids = np.array([vocab[token] for _, token in tokens], "<u4")
+        self.closing = np.array([len(raw) > 1 and raw.endswith(b"\n") for raw, _ in tokens])
+        self.encoder = Encoding("plain words", pat_str=r"[^\n]+\n", mergeable_ranks={raw: k for k, (raw, _) in enumerate(tokens)}, special_tokens={})
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        ranks = self.encoder.encode_to_numpy("\n".join(words) + "\n")
+        raw, start = self.ids[ranks].tobytes(), 0
+        for end in (4 * (np.flatnonzero(self.closing[ranks]) + 1)).tolist():
+            yield raw[start:end]
+            start = end
+
+
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer file that never joins text across white space.
 
     Ids are looked up per run of non-blank bytes.  Runs not seen before are
-    encoded by the tokenizer, closing punctuation apart from the word before
-    it.  The memory is emptied when it holds ``keep`` runs.
+    encoded, closing punctuation apart from the word before it: plain words by
+    their merges alone, all else by the tokenizer.  The memory is emptied when
+    it holds ``keep`` runs.
     """
 
     def __init__(self, path: str, keep: int = 1_500_000):
@@ -42,6 +79,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.between,) = self.tokenizer.encode(_BETWEEN.decode(), add_special_tokens=False).ids
+        self.plain = PlainWords(path)
         self.keep = keep
         self.known: dict[bytes, bytes] = {}
 
@@ -55,7 +93,12 @@ class WordTokenizer:
                 new.update(part for part in (word, marks) if part not in known)
             else:
                 new.add(run)
-        # One call for all: the parts are told apart by a mark between them that none of them holds.
+        texts = {part: part.decode() for part in new}
+        plain = [part for part, text in texts.items() if _PLAIN(text)]
+        if plain:
+            known.update(zip(plain, self.plain.encode([texts[part] for part in plain]), strict=True))
+        # One call for all others: they are told apart by a mark between them that none of them holds.
+        new.difference_update(plain)
         alone = [part for part in new if _BETWEEN in part or b"<|" in part]
         parts = list(new.difference(alone))
         if parts:

@@ -109,6 +109,16 @@ def test_packing_is_gapless_and_gives_back_all_tokens(docs, texts):
         assert [x for ids in pieces.ids for x in ids] == tokenizer.encode(texts[i] or "", add_special_tokens=False).ids + [0]
 
 
+def test_word_ids_equal_those_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder, rng = packing.WordTokenizer(path), random.Random(6)
+    words = ["".join(rng.choices("aaabcdeeeéüßñinotrsth", k=rng.randint(1, 14))) for _ in range(5000)]
+    odd = "it's don't É e\u0301 ÿ ß ẞ ﬁ µ a`b ` `` 12ab x... «a» 漢字 👍 \x1c a\x85b a\u00a0b <|endoftext|> <|EndOfText|> A\tB\n\nc"
+    for text in [" ".join(words), odd, *odd.split(), "", " \n "]:
+        ids = np.frombuffer(coder.encode(text.encode()), "<u4").tolist()
+        assert ids == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_personal_data_spans_and_mask(spark):
     text = "é mail ann@mail.example or +1 (212) 555-0100, card 4111 1111 1111 1111, not 4111 1111 1111 1112, host 10.0.0.1, 300.1.1.1, DE89 3704 0044 0532 0130 00"
     df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
@@ -192,6 +202,24 @@ def test_language_model_scores_each_id_once(docs):
     assert len(found) == docs.count() and all(r.n_known == r.n_tokens and r.score < 0 and r.base_score < 0 for r in found)
 
 
+def test_language_model_equals_one_window_at_a_time():
+    rng = np.random.default_rng(2)
+    ids, first = rng.integers(0, 50, 100), np.cumsum([0, 1, 16, 17, 66])
+    model = language_model.AttentionModel.fit(np.bincount(ids, minlength=50), rng.integers(0, 50, (40, language_model.WINDOW + 1)), steps=20)
+    for text, found in enumerate(model.score(ids, first)):
+        own = ids[first[text] : first[text + 1]]
+        before, total = np.append(language_model.START, own[:-1]), 0.0
+        for i, wanted in enumerate(own):
+            # The first window scores all its ids, each later one those that the window before didn't reach.
+            start = max(0, -(-(i + 1 - language_model.WINDOW) // language_model.STRIDE)) * language_model.STRIDE
+            row = np.zeros(language_model.WINDOW, np.int64)
+            row[: i + 1 - start] = before[start : i + 1]
+            logs = model._forward(model.entry[row][None])[-1][0, i - start]
+            assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+            total += logs[model.group[wanted]] + model.inner[wanted]
+        assert found == pytest.approx(total / np.log(10), abs=1e-3)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
