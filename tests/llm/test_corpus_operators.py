@@ -214,12 +214,34 @@ def test_language_model_equals_one_window_at_a_time():
             start = max(0, -(-(i + 1 - language_model.WINDOW) // language_model.STRIDE)) * language_model.STRIDE
             row = np.zeros(language_model.WINDOW, np.int64)
             row[: i + 1 - start] = before[start : i + 1]
-            logs = model._forward(model.entry[row][None])[-1][0, i - start]
+            logit, norm = model._forward(model.entry[row][None])[-2:]
+            logs = (logit - norm)[0, i - start]
             assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
             total += logs[model.group[wanted]] + model.inner[wanted]
         assert found == pytest.approx(total / np.log(10), abs=1e-3)
 
 
+def test_language_model_slopes_equal_differences():
+    rng = np.random.default_rng(3)
+    model = language_model.AttentionModel.fit(np.ones(50), rng.integers(0, 50, (40, language_model.WINDOW + 1)), steps=20)
+    model.weights = {name: w.astype(float) for name, w in model.weights.items()}
+    ids = rng.integers(0, 50, (4, language_model.WINDOW + 1))
+    rows, wanted = model.entry[ids[:, :-1]], model.group[ids[:, 1:]]
+
+    def loss():
+        logit, norm = model._forward(rows)[-2:]
+        return -np.take_along_axis(logit - norm, wanted[:, :, None], 2).mean()
+
+    for name, slope in model._slopes(rows, wanted).items():
+        w, at = model.weights[name], np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        w[at] += 1e-4
+        above = loss()
+        w[at] -= 2e-4
+        below = loss()
+        w[at] += 1e-4
+        assert slope[at] == pytest.approx((above - below) / 2e-4, rel=0.01), name
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
