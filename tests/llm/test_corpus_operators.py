@@ -202,10 +202,25 @@ def test_language_model_scores_each_id_once(docs):
     assert len(found) == docs.count() and all(r.n_known == r.n_tokens and r.score < 0 and r.base_score < 0 for r in found)
 
 
+def test_language_model_learns_from_every_id(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["tree", "house", "river", "stone"], k=k)) for k in (1, 40, 5000)]
+    learned = []
+    monkeypatch.setattr(language_model, "train", lambda model, windows: learned.extend(windows.select("windows").collect()))
+    language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True), path)
+    coder = packing.WordTokenizer(path)
+    size = coder.tokenizer.get_vocab_size()
+    found = np.concatenate([np.frombuffer(r.windows, np.uint16).reshape(-1, language_model.WINDOW + 1)[:, 1:].ravel() for r in learned])
+    ids = np.concatenate([np.append(np.frombuffer(coder.encode(t.encode()), "<u4"), packing.END_ID) for t in texts])
+    assert np.bincount(found[found < size], minlength=size).tolist() == np.bincount(ids, minlength=size).tolist()
+
+
 def test_language_model_equals_one_window_at_a_time():
     rng = np.random.default_rng(2)
     ids, first = rng.integers(0, 50, 100), np.cumsum([0, 1, 16, 17, 66])
-    model = language_model.AttentionModel.fit(np.bincount(ids, minlength=50), rng.integers(0, 50, (40, language_model.WINDOW + 1)), steps=20)
+    model = language_model.AttentionModel.untrained(np.bincount(ids, minlength=50))
+    model.learn([rng.integers(0, 50, (40, language_model.WINDOW + 1))] * 20)
     for text, found in enumerate(model.score(ids, first)):
         own = ids[first[text] : first[text + 1]]
         before, total = np.append(language_model.START, own[:-1]), 0.0
@@ -223,7 +238,8 @@ def test_language_model_equals_one_window_at_a_time():
 
 def test_language_model_slopes_equal_differences():
     rng = np.random.default_rng(3)
-    model = language_model.AttentionModel.fit(np.ones(50), rng.integers(0, 50, (40, language_model.WINDOW + 1)), steps=20)
+    model = language_model.AttentionModel.untrained(np.ones(50))
+    model.learn([rng.integers(0, 50, (40, language_model.WINDOW + 1))] * 20)
     model.weights = {name: w.astype(float) for name, w in model.weights.items()}
     ids = rng.integers(0, 50, (4, language_model.WINDOW + 1))
     rows, wanted = model.entry[ids[:, :-1]], model.group[ids[:, 1:]]
