@@ -216,7 +216,19 @@ def test_language_model_learns_from_every_id(spark, monkeypatch):
     assert np.bincount(found[found < size], minlength=size).tolist() == np.bincount(ids, minlength=size).tolist()
 
 
-def test_language_model_equals_one_window_at_a_time():
+def test_language_model_context_tells_ids_of_a_class_apart(monkeypatch):
+    monkeypatch.setattr(language_model, "CLASSES", 2)
+    pairs = np.tile([[0, 2], [1, 3]], (1, language_model.WINDOW))[:, : language_model.WINDOW + 1]
+    model = language_model.AttentionModel.untrained(np.array([9, 9, 3, 3]))
+    assert model.group[2] == model.group[3]
+    model.learn([pairs] * 200)
+    usual, swapped = model.score(np.array([0, 2, 0, 2, 0, 3, 0, 3]), np.array([0, 4, 8]))
+    assert usual > swapped + 1
+
+
+@pytest.mark.parametrize("classes", [7, 220])
+def test_language_model_equals_one_window_at_a_time(classes, monkeypatch):
+    monkeypatch.setattr(language_model, "CLASSES", classes)
     rng = np.random.default_rng(2)
     ids, first = rng.integers(0, 50, 100), np.cumsum([0, 1, 16, 17, 66])
     model = language_model.AttentionModel.untrained(np.bincount(ids, minlength=50))
@@ -229,24 +241,32 @@ def test_language_model_equals_one_window_at_a_time():
             start = max(0, -(-(i + 1 - language_model.WINDOW) // language_model.STRIDE)) * language_model.STRIDE
             row = np.zeros(language_model.WINDOW, np.int64)
             row[: i + 1 - start] = before[start : i + 1]
-            logit, norm = model._forward(model.entry[row][None])[-2:]
-            logs = (logit - norm)[0, i - start]
+            h = model._forward(model.rank[row][None])[-1][0, i - start]
+            up = np.exp(h @ model.weights["out"] + model.weights["bias"])
+            inner = model.weights["inner"] @ h + model.weights["inner_bias"]
+            whole = np.log(np.bincount(model.group, np.exp(inner)))
+            logs = np.log(up / up.sum())[model.group] + inner - whole[model.group]
             assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
-            total += logs[model.group[wanted]] + model.inner[wanted]
+            total += logs[model.rank[wanted]]
         assert found == pytest.approx(total / np.log(10), abs=1e-3)
 
 
-def test_language_model_slopes_equal_differences():
+def test_language_model_slopes_equal_differences(monkeypatch):
+    monkeypatch.setattr(language_model, "CLASSES", 7)
     rng = np.random.default_rng(3)
     model = language_model.AttentionModel.untrained(np.ones(50))
     model.learn([rng.integers(0, 50, (40, language_model.WINDOW + 1))] * 20)
     model.weights = {name: w.astype(float) for name, w in model.weights.items()}
     ids = rng.integers(0, 50, (4, language_model.WINDOW + 1))
-    rows, wanted = model.entry[ids[:, :-1]], model.group[ids[:, 1:]]
+    rows, wanted = model.rank[ids[:, :-1]], model.rank[ids[:, 1:]]
 
     def loss():
-        logit, norm = model._forward(rows)[-2:]
-        return -np.take_along_axis(logit - norm, wanted[:, :, None], 2).mean()
+        h = model._forward(rows)[-1]
+        up = np.exp(h @ model.weights["out"] + model.weights["bias"])
+        inner = h @ model.weights["inner"].T + model.weights["inner_bias"]
+        whole = np.log(np.exp(inner) @ np.eye(len(model.edge) - 1)[model.group])
+        logs = (np.log(up / up.sum(2, keepdims=True)) - whole)[:, :, model.group] + inner
+        return -np.take_along_axis(logs, wanted[:, :, None], 2).mean()
 
     for name, slope in model._slopes(rows, wanted).items():
         w, at = model.weights[name], np.unravel_index(np.abs(slope).argmax(), slope.shape)
