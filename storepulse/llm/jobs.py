@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
+from storepulse.llm.work_tables import few
 
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -60,8 +61,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to allow or block every page, by rules and host reputation."""
-    return url_reputation.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Whether to allow or block every page, by rules and host reputation.
+
+    The last number in the path of a url is that of the page's document.  A page is bad when its document is
+    labelled as toxic or of low quality.
+    """
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.bool_or(bad).alias("bad"))
+    number = F.regexp_extract(url_reputation.url_parts(F.col("url"))[1], r"(\d+)\D*$", 1).try_cast("long")
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", number.alias("doc_id"))
+    return url_reputation.judge_urls(pages.join(few(labels), "doc_id", "left"), URL_RULES)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

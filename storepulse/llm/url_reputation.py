@@ -67,17 +67,19 @@ def host_reputation(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Judge every url of ``pages`` (page_id, url): by the longest rule that fits, else by the reputation of its host.
 
-    The rules label the pages from which hosts get their reputation: a page that a rule
-    blocks counts as bad, any other as good.  Returns ``page_id, host, path, rule, verdict, bad_share, bad_share_low``, one row per
+    Hosts get their reputation from the column ``bad`` of ``pages`` (boolean, null for unlabelled pages).  Without
+    that column the rules label the pages: one that a rule blocks counts as bad, any other as good.  Returns ``page_id, host, path, rule, verdict, bad_share, bad_share_low``, one row per
     input row.  Null urls and those without ``://`` have an empty host and path and are
     judged by the share of all pages without a host.  An empty table gives an empty result.
     """
     host, path = url_parts(F.col("url").cast("string"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path"))
+    labelled = "bad" in pages.columns
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), *["bad"] * labelled)
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     judged = judged.withColumn("ruled", verdicts[F.col("rule")])
-    known = host_reputation(judged.select("host", (F.coalesce("ruled", F.lit("allow")) == "block").alias("bad")))
+    bad = F.col("bad") if labelled else F.coalesce("ruled", F.lit("allow")) == "block"
+    known = host_reputation(judged.select("host", bad.alias("bad")))
     judged = judged.join(known, "host", "left")
     own = F.when(F.col("bad_share_low") >= BLOCK_SHARE, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", own).alias("verdict"), "bad_share", "bad_share_low")

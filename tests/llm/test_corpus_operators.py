@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
+from storepulse.llm import jobs, language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
 
 SCHEMA = "doc_id long, text string, lang string, score double"
 
@@ -142,6 +142,15 @@ def test_url_rules_and_reputation(spark):
     assert found[35] == ("worse.com", "/en/1", None, "block")
 
 
+def test_hosts_with_bad_documents_are_blocked(spark, out_dir):
+    pages = [(i, f"http://{'worse' if i < 40 else 'fine'}.com/en/{i}{'/' if i % 2 else '?page=2'}") for i in range(80)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{out_dir}/pages.parquet")
+    labels = [(i, int(i >= 40 or i % 2), int(i < 40 and i % 2)) for i in range(80) if i % 5]  # some pages have no label
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{out_dir}/labels.parquet")
+    found = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, out_dir).collect()}
+    assert found == {i: "block" if i < 40 else "allow" for i in range(80)}
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     rng = random.Random(1)
     words = [f"word{c}" for c in "abcdefghijklmnopqrst"]
