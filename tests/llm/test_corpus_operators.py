@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storepulse.llm import jobs, language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
 
 SCHEMA = "doc_id long, text string, lang string, score double"
@@ -54,6 +55,14 @@ def test_components_equal_brute_force(docs, texts):
             assert row.component_id is None
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = "one two three four five six seven", "red green blue white black brown grey"
+    rows = [(1, a), (2, a), (2, b), (3, b), (4, "alone"), (4, "alone"), (5, ""), (5, ""), (None, None), (None, a)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, a), (2, b), (4, "alone"), (5, ""), (5, ""), (None, None)], key=str)
+
+
 def test_linked_sets_in_tree_order():
     rng = np.random.default_rng(1)
     base = [np.unique(rng.integers(0, 10_000, 60)) for _ in range(5)]
