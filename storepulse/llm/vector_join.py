@@ -76,31 +76,27 @@ def lattice_cells(unit: np.ndarray, seed: int = 8) -> np.ndarray:
     return np.column_stack(keys).view(np.int64)
 
 
-def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of numbers as a matrix, and which rows can be compared: same length, finite, not zero."""
+def _units(column: pa.Array) -> tuple[list[bytes | None], list[np.ndarray | None]]:
+    """Each row of numbers at length one, and its cells; null for rows that are null, empty, zero or not finite."""
     rows = [np.array(v, float) if v is not None else np.empty(0) for v in column.to_pylist()]
-    width = max((len(r) for r in rows), default=0)
-    usable = np.array([len(r) == width > 0 and bool(np.isfinite(r).all()) and bool(r.any()) for r in rows], bool)
-    return np.array([r for r, ok in zip(rows, usable) if ok]).reshape(-1, width), usable
+    length = np.array([len(r) if np.isfinite(r).all() and r.any() else 0 for r in rows], int)
+    units, cells = [None] * len(rows), [None] * len(rows)
+    for width in np.unique(length[length > 0]):
+        at = np.flatnonzero(length == width)
+        unit = np.array([rows[k] for k in at])
+        unit /= np.abs(unit).max(1, keepdims=True)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        for k, u, c in zip(at.tolist(), unit, lattice_cells(unit)):
+            units[k], cells[k] = u.tobytes(), c
+    return units, cells
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            rows, usable = _matrix(part.column("embedding"))
-            norm = np.linalg.norm(rows / np.abs(rows).max(1, keepdims=True), axis=1, keepdims=True) if len(rows) else rows
-            unit = rows / np.abs(rows).max(1, keepdims=True) / norm if len(rows) else rows
-            cells = lattice_cells(unit) if len(rows) else np.empty((0, 1), np.int64)
-            place = np.cumsum(usable) - 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("vec_id"),
-                    pa.array([unit[p].tobytes() if ok else None for p, ok in zip(place, usable)], pa.binary()),
-                    pa.array([cells[p] if ok else None for p, ok in zip(place, usable)], pa.list_(pa.int64())),
-                ],
-                ["vec_id", "unit", "cells"],
-            )
+            units, cells = _units(part.column("embedding"))
+            yield pa.RecordBatch.from_arrays([part.column("vec_id"), pa.array(units, pa.binary()), pa.array(cells, pa.list_(pa.int64()))], ["vec_id", "unit", "cells"])
 
 
 def _compared(least: float):
@@ -128,8 +124,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     Returns ``vec_id, n_links, component_id, kept``, one row per input row: the number of other
     rows linked directly, the smallest vec_id reachable over links, and whether that is
-    the row's own.  Vectors that are null, zero, or hold null or non-finite numbers link with nothing, as do
-    those of another length than most of their batch.  Equal vectors are compared once and counted as often as
+    the row's own.  Vectors that are null, zero, or hold null or non-finite numbers link with nothing.
+    Vectors link only with others of their length.  Equal vectors are compared once and counted as often as
     they occur.  Cells of any size are compared whole, in blocks.
     """
     ship_package(vectors.sparkSession)
@@ -150,7 +146,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     shares = max(1, sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 0) // (4 * BLOCK) + 1
     share = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cell"), F.lit(shares))).otherwise(F.col("cell"))
     rows = rows.withColumn("share", share)
-    links = stored(rows.groupBy("share", "blocks", "i", "j").applyInArrow(_compared(least), "a long, b long").distinct(), "vector-links")
+    links = stored(rows.withColumn("length", F.length("unit")).groupBy("share", "blocks", "i", "j", "length").applyInArrow(_compared(least), "a long, b long").distinct(), "vector-links")
 
     copies = hashed.groupBy("key").agg(F.count("*").alias("copies"), F.min("vec_id").alias("low"))
     both = links.union(links.select("b", "a")).toDF("key", "partner")

@@ -211,6 +211,15 @@ def test_vectors(spark):
     assert {r.vec_id: r.component_id for r in found}[60] == 0
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    rng = np.random.default_rng(7)
+    short, long = rng.standard_normal((2, 24)), rng.standard_normal(40)
+    rows = [short[0], short[1], short[0] + 0.01, short[1] * 2, long, long + 0.01, rng.standard_normal(50)]
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_join.near_vectors(df).collect()}
+    assert found == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_language_model_scores_each_id_once(docs):
     first = np.cumsum([0, 1, 16, 17, 40, 100])
     place, _, scored = language_model.windows(np.arange(first[-1]), first)
