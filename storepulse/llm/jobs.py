@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, toxicity, url_reputation, vector_join
+from storepulse.llm import language_model, line_quality, mixing, ngram_join, packing, personal_data, repeated_passages, retrieval_packing, toxicity, url_reputation, vector_join
 from storepulse.llm.work_tables import few
 
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
@@ -60,6 +60,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS, keep_ids=False)
 
 
+def related_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences that hold related documents."""
+    return retrieval_packing.pack_related(table(spark, tables_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS, keep_ids=False)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to allow or block every page, by rules and host reputation.
 
