@@ -126,6 +126,14 @@ class WordTokenizer:
             self._learn({run for run in runs if run not in known})
         return b"".join([known[run] for run in runs])
 
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """As ``encode`` for each text; runs not seen before are learned from all texts at once."""
+        runs = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        if len(self.known) > self.keep:
+            self.known.clear()
+        self._learn(set().union(*runs).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, each)) for each in runs]
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.packing import word_tokenizer
-from storepulse.llm.text_scan import text_buffers
+from storepulse.llm.text_scan import chunks, text_buffers
 from storepulse.llm.work_tables import stored
 from storepulse.session import ship_package
 
 END_ID = 1  # appended to every document
 K1, B = 1.2, 0.75  # the usual BM25 constants: how fast repeats saturate, how much length counts
+CHUNK_BYTES = 8 << 20  # texts that are encoded together
 SHARD_TOKENS = 2_000_000  # a shard is closed when it holds so many tokens
 SHARD_DOCS = 2_048  # or so many documents
 TASK_TOKENS = 16_000_000  # tokens that a task packs, about
@@ -38,11 +39,11 @@ def _encoded(tokenizer_path: str):
         coder, end = word_tokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         kind = "<u2" if coder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            data, at = text_buffers(batch.column("text"))
-            data = data.tobytes()
-            ids = [np.frombuffer(coder.encode(data[a:b]) + end, "<u4").astype(kind).tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            size = pa.array([len(each) // int(kind[-1]) for each in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), size], ["doc_id", "ids", "size"])
+            for part in chunks(batch, limit=CHUNK_BYTES):
+                texts = [(text or "").encode() for text in part.column("text").to_pylist()]
+                ids = [np.frombuffer(each + end, "<u4").astype(kind).tobytes() for each in coder.encode_all(texts)]
+                size = pa.array([len(each) // int(kind[-1]) for each in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), size], ["doc_id", "ids", "size"])
 
     return run
 
@@ -117,13 +118,17 @@ def related_order(ids: np.ndarray, size: np.ndarray, weights: Weights, capacity:
     doc, token, impact = doc[useful], token[useful], impact[useful]
     terms = np.searchsorted(doc, np.arange(len(size) + 1))  # where each document's tokens start
     by_token = np.argsort(token, kind="stable")
-    posted, posted_impact = doc[by_token], impact[by_token]  # the inverted index: documents by token
-    start = np.searchsorted(token[by_token], token)
-    number = np.searchsorted(token[by_token], token, "right") - start
-    closed = np.zeros(len(size))
-    order, room, unused = [], 0, 0
+    posted, posted_impact, posted_token = doc[by_token], impact[by_token], token[by_token]  # the inverted index: documents by token
+    closed, order, room, unused, indexed = np.zeros(len(size)), [], 0, 0, 0
     while len(order) < len(size):
         if room <= 0:
+            if not indexed or len(size) - len(order) <= indexed // 2:
+                # Half of the documents in the index are used: leave them out from now on.
+                there = closed[posted] == 0
+                posted, posted_impact, posted_token = posted[there], posted_impact[there], posted_token[there]
+                number = np.bincount(posted_token, minlength=int(token.max(initial=0)) + 1)
+                end = np.cumsum(number)
+                indexed = len(size) - len(order)
             # The last document fills this sequence in part; one that ended with its sequence leaves no seed.
             room %= capacity
             if not room:
@@ -134,11 +139,9 @@ def related_order(ids: np.ndarray, size: np.ndarray, weights: Weights, capacity:
                 room = capacity - int(size[unused])
                 if room <= 0:
                     continue
-            a, b = terms[order[-1]], terms[order[-1] + 1]
-            each = number[a:b]
-            at = np.repeat(start[a:b] - np.cumsum(each) + each, each)
-            at += np.arange(len(at))
-            score = np.bincount(posted[at], posted_impact[at], len(size)) - closed
+            asked = token[terms[order[-1]] : terms[order[-1] + 1]]
+            found = [slice(0, 0), *map(slice, (end[asked] - number[asked]).tolist(), end[asked].tolist())]
+            score = np.bincount(np.concatenate([posted[s] for s in found]), np.concatenate([posted_impact[s] for s in found]), len(size)) - closed
         best = int(score.argmax())
         if closed[best]:
             break
