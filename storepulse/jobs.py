@@ -355,6 +355,12 @@ def upload_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.upload_merge_view(spark.read.parquet(f"{base}/upload_lines"))
 
 
+def upload_problem_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and cells of the latest uploads that the reports can't use, with the managers to ask."""
+    t = Tables(spark, tables_dir)
+    return workbooks.upload_problems(t.upload_files, t.products, t.stores, t.recipients)
+
+
 def store_workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = out_dir(spark)
     layout = daily_job.Layout(base)

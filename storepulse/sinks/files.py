@@ -10,7 +10,10 @@ outbox that names the files is written only after every file is complete.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs as pafs
 
 
@@ -24,12 +27,19 @@ def _filesystem(base: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), base
 
 
-def write_file(base: str, relative_path: str, data: bytes) -> int:
-    """Store ``data`` at ``base/relative_path``; returns the number of bytes."""
+@contextmanager
+def new_file(base: str, relative_path: str) -> Iterator[pa.NativeFile]:
+    """A stream that writes the file ``base/relative_path``."""
     filesystem, root = _filesystem(base)
     target = posixpath.join(root.rstrip("/"), relative_path)
     filesystem.create_dir(posixpath.dirname(target), recursive=True)
     with filesystem.open_output_stream(target) as stream:
+        yield stream
+
+
+def write_file(base: str, relative_path: str, data: bytes) -> int:
+    """Store ``data`` at ``base/relative_path``; returns the number of bytes."""
+    with new_file(base, relative_path) as stream:
         stream.write(data)
     return len(data)
 

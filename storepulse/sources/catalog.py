@@ -7,10 +7,18 @@ rows disagree on name or price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CATALOG_SCHEMA = "product_id string, product_name string, unit_price decimal(18,2)"
+from storepulse.sources.workbook_table import read_workbook_rows
+
+
+CATALOG_FIELDS = {"product_id": "string", "product_name": "string", "unit_price": "decimal(18,2)"}
+
+
+def read_catalog_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """The product catalog from a workbook with the headers Product ID, Product Name and Unit Price, repeats kept."""
+    return read_workbook_rows(spark, path, CATALOG_FIELDS)
 
 
 def typed_catalog(products: DataFrame) -> DataFrame:

@@ -8,12 +8,19 @@ managers, a store of the store list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import first_name, redirect_address, placeholder_pattern
+from storepulse.sources.workbook_table import read_workbook_rows
 
 BOARD = "BOARD"
+RECIPIENT_FIELDS = {"store_id": "string", "manager": "string", "email": "string"}
+
+
+def read_recipients_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """Managers and board from a workbook with the headers Store ID, Manager and Email, repeats kept."""
+    return read_workbook_rows(spark, path, RECIPIENT_FIELDS)
 
 
 def recipients_ingest(recipients: DataFrame, stores: DataFrame) -> DataFrame:
