@@ -42,9 +42,9 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.dates import as_date
 from storepulse.session import qualified, work_dir
-from storepulse.operators import approx, assortment, baskets, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, returns, stores, tickets
+from storepulse.operators import approx, assortment, baskets, demand, detail, forecast, history, kpis, segments, pace, pricing, products, quality, ranking, repairs, returns, stores, tickets
 from storepulse.operators import scorecard as scorecards
-from storepulse.plans import daily_job, reports
+from storepulse.plans import consolidation, corrections, daily_job, reports
 from storepulse.sinks import snapshots
 from storepulse.sinks.workbook_export import export_ranking_workbooks, export_store_workbooks
 from storepulse.sources import catalog, recipients, sales, workbooks
@@ -103,6 +103,11 @@ def kpi_summary_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_summary(period_kpis(spark, tables_dir), require_both=False)
 
 
+def repaired_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return repairs.repaired_kpis(t.receipt_lines, t.products, t.stores, as_of(spark))
+
+
 def chain_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return kpis.chain_kpis(t.receipt_lines, t.products, as_of(spark))
@@ -318,6 +323,19 @@ def manager_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _message_parts(spark, tables_dir)[0]
 
 
+def correction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages to managers whose store's target results changed after the reports of the date range."""
+    t = Tables(spark, tables_dir)
+    start, end = date_range(spark)
+    reported = history.reported_history(t.receipt_lines, t.products, start, end, int(param(spark, "cutoffHours")))
+    work_dir(spark)
+    changes = corrections.changed_statuses(reported, _history(spark, tables_dir), t.targets).checkpoint()
+    routed = recipients.recipient_routing(
+        t.recipients, t.stores, changes, redirect=param(spark, "redirect") or None, placeholder_domain=param(spark, "placeholderDomain")
+    )
+    return corrections.correction_messages(changes, routed, param(spark, "sender"), param(spark, "signature"))
+
+
 def board_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _message_parts(spark, tables_dir)[1]
 
@@ -361,6 +379,19 @@ def upload_problem_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.upload_problems(t.upload_files, t.products, t.stores, t.recipients)
 
 
+def consolidated_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the sales table from tills and workbooks, then the store KPIs over all its lines."""
+    t = Tables(spark, tables_dir)
+    uploads = upload_merge(spark, tables_dir)
+    table = consolidation.consolidate_sales(t.receipt_lines, uploads, f"{out_dir(spark)}/consolidated_sales")
+    return consolidation.consolidated_kpis(table, t.products, as_of(spark))
+
+
+def store_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that were reported only by the tills or only by workbooks."""
+    return consolidation.store_day_completeness(Tables(spark, tables_dir).receipt_lines, upload_merge(spark, tables_dir))
+
+
 def store_workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = out_dir(spark)
     layout = daily_job.Layout(base)
@@ -590,6 +621,10 @@ def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.daily_revenue_forecast(t.receipt_lines, t.products, as_of(spark))
 
 
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(Tables(spark, tables_dir).receipt_lines, as_of(spark))
+
+
 def target_attainment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return forecast.target_attainment_forecast(t.receipt_lines, t.products, t.targets, as_of(spark))

@@ -335,6 +335,28 @@ def revenue_anomaly_days(
     )
 
 
+def known_from(cutoff_hours: int) -> Column:
+    """The first report date whose report, made ``cutoff_hours`` after that day's end, knows a line."""
+    shifted = F.col("loaded_at") - F.make_interval(hours=F.lit(24 + int(cutoff_hours)))
+    return F.when(shifted == day_of(shifted).cast("timestamp_ntz"), day_of(shifted)).otherwise(F.date_add(day_of(shifted), 1))
+
+
+def reported_history(
+    receipt_lines: DataFrame, products: DataFrame, start: DateLike, end: DateLike, cutoff_hours: int = 6
+) -> DataFrame:
+    """The rows of :func:`kpi_history` as they were reported on each date, from the lines known then.
+
+    A line reaches the year-to-date figures on the first report date that knows it, so it is counted as if it were sold
+    on that date; one that no report of its year knows is left out.  The daily figures count only lines known on their own day.
+    """
+    day, known = day_of("date"), known_from(cutoff_hours)
+    counted = F.greatest(day, known)
+    in_year = receipt_lines.where(F.year(counted) == F.year(day)).withColumn("date", counted.cast("timestamp_ntz"))
+    to_date = kpi_history(in_year, products, start, end).where(F.col("period") == "ytd")
+    daily = kpi_history(receipt_lines.where(known <= day), products, start, end).where(F.col("period") == "daily")
+    return to_date.unionByName(daily)
+
+
 def late_line_restatement(
     receipt_lines: DataFrame, products: DataFrame, start: DateLike, end: DateLike, cutoff_hours: int = 6
 ) -> DataFrame:
@@ -352,15 +374,11 @@ def late_line_restatement(
     and year, and one generator give the daily and year-to-date rows.
     """
     start, end = as_date(start), as_date(end)
-    shifted = F.col("loaded_at") - F.make_interval(hours=F.lit(24 + int(cutoff_hours)))
-    known_from = F.when(shifted == day_of(shifted).cast("timestamp_ntz"), day_of(shifted)).otherwise(
-        F.date_add(day_of(shifted), 1)
-    )
     lines = receipt_lines.where(
         F.col("store_id").isNotNull() & F.col("date").isNotNull()
         & day_of("date").between(date_lit(year_start(start)), date_lit(end))
     ).select("sales_code", day_of("date").alias("day"), "store_id", "product_id", "quantity",
-             known_from.alias("known_from"))
+             known_from(cutoff_hours).alias("known_from"))
     priced = with_prices(lines, products).select(
         "store_id", "day", "known_from", line_revenue().alias("rev"),
         (F.col("known_from") > F.col("day")).alias("late"),

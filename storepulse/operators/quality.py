@@ -59,6 +59,12 @@ def repeated_sale_lines(receipt_lines: DataFrame) -> DataFrame:
     )
 
 
+def near_matches(unknown: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """``unknown`` with ``near_match``: the smallest id of ``known`` that equals its ``column`` after trimming and upper-casing."""
+    near = known.groupBy(_norm_id(column).alias("_key")).agg(F.min(column).alias("near_match"))
+    return unknown.withColumn("_key", _norm_id(column)).join(near, "_key", "left").drop("_key")
+
+
 def unknown_product_lines(receipt_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines per product id missing from the catalog, with a likely match."""
     catalog = products.select("product_id").distinct()
@@ -70,14 +76,7 @@ def unknown_product_lines(receipt_lines: DataFrame, products: DataFrame) -> Data
         F.min(day_of("date")).alias("first_day"),
         F.max(day_of("date")).alias("last_day"),
     )
-    near = catalog.groupBy(_norm_id("product_id").alias("_key")).agg(
-        F.min("product_id").alias("near_match")
-    )
-    return (
-        agg.withColumn("_key", _norm_id("product_id"))
-        .join(near, "_key", "left")
-        .select("product_id", "lines", "units", "stores", "first_day", "last_day", "near_match")
-    )
+    return near_matches(agg, catalog, "product_id").select("product_id", "lines", "units", "stores", "first_day", "last_day", "near_match")
 
 
 def unknown_store_lines(receipt_lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -90,12 +89,7 @@ def unknown_store_lines(receipt_lines: DataFrame, stores: DataFrame) -> DataFram
         F.min(day_of("date")).alias("first_day"),
         F.max(day_of("date")).alias("last_day"),
     )
-    near = listed.groupBy(_norm_id("store_id").alias("_key")).agg(F.min("store_id").alias("near_match"))
-    return (
-        agg.withColumn("_key", _norm_id("store_id"))
-        .join(near, "_key", "left")
-        .select("store_id", "lines", "sales", "first_day", "last_day", "near_match")
-    )
+    return near_matches(agg, listed, "store_id").select("store_id", "lines", "sales", "first_day", "last_day", "near_match")
 
 
 def input_checks(

@@ -111,16 +111,10 @@ def manager_messages(
     sender: str,
     signature: str,
 ) -> DataFrame:
-    """One report message per store and address among the deliverable manager rows of ``routed``."""
+    """One report message per deliverable manager row of ``routed``, repeated rows included."""
     as_of = as_date(as_of)
     deliverable = routed.where((F.col("audience") == "manager") & F.col("deliverable"))
-    # A message is identified by store and address: repeated recipient rows send
-    # one message (greeting the first manager name in order).
-    managers = (
-        deliverable.groupBy("store_id", "email_out")
-        .agg(F.min(F.struct("manager", "first_name", "store_name")).alias("_m"))
-        .select("store_id", "email_out", "_m.first_name", "_m.store_name")
-    )
+    managers = deliverable.select("store_id", "email_out", "first_name", "store_name")
     tables = store_tables(managers, summary, targets)
     store_label = F.coalesce(F.col("store_name"), F.col("store_id"))
     body = F.concat(
@@ -289,34 +283,24 @@ FROM r, one WHERE r.recipient IS NOT NULL
 """
 
 
-MESSAGE_KEY = ("audience", "store_id", "recipient")
-
-
-def attachment_check(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Split each message's attachments into files found in ``manifest`` and missing ones.
+def with_checked_attachments(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Split each message's attachments into files found in ``manifest`` and missing ones, both in listed order.
 
-    Every message stays, even with all files missing; both lists keep the
-    listed order.  Attachments are exploded with their position, matched
-    against the manifest paths, and regrouped per message key - a group holds
-    only one message's few attachments.
+    Every message stays, repeated ones too, even with all files missing.  Each distinct list is checked once: its paths
+    are matched against the manifest and gathered again, a few per list.
     """
     written = manifest.select("path").distinct().withColumn("_found", F.lit(True))
-    exploded = outbox.select(*MESSAGE_KEY, F.posexplode_outer("attachments").alias("_pos", "path"))
-    matched = exploded.join(written, "path", "left")
+    lists = outbox.select("attachments").distinct()
+    matched = lists.select("attachments", F.posexplode_outer("attachments").alias("_pos", "path")).join(written, "path", "left")
     item = F.struct("_pos", "path", F.coalesce(F.col("_found"), F.lit(False)).alias("found"))
-    grouped = matched.groupBy(*MESSAGE_KEY).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    grouped = matched.groupBy(F.col("attachments").alias("_listed")).agg(F.array_sort(F.collect_list(item)).alias("_items"))
     present = F.transform(F.filter("_items", lambda x: x["found"] & x["path"].isNotNull()), lambda x: x["path"])
     missing = F.transform(F.filter("_items", lambda x: ~x["found"] & x["path"].isNotNull()), lambda x: x["path"])
-    return grouped.select(*MESSAGE_KEY, present.alias("attachments"), missing.alias("missing_attachments"))
+    checked = grouped.select("_listed", present.alias("_present"), missing.alias("_missing"))
+    joined = outbox.join(checked, F.col("attachments").eqNullSafe(F.col("_listed")), "left")
+    return joined.withColumns({"attachments": F.col("_present"), "missing_attachments": F.col("_missing")}).select(*OUTBOX_COLUMNS)
 
 
-def with_checked_attachments(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The outbox with ``attachments`` and ``missing_attachments`` from :func:`attachment_check`."""
-    checked = attachment_check(outbox, manifest)
-    base = outbox.drop("attachments", "missing_attachments")
-    cond = [base[k].eqNullSafe(checked[k]) for k in MESSAGE_KEY]
-    return base.join(checked, cond, "left").select(
-        *[base[c] for c in OUTBOX_COLUMNS if c not in ("attachments", "missing_attachments")],
-        checked["attachments"],
-        checked["missing_attachments"],
-    ).select(*OUTBOX_COLUMNS)
+def attachment_check(outbox: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Who gets each message, with its attachments that were written and those that are missing."""
+    return with_checked_attachments(outbox, manifest).select("audience", "store_id", "recipient", "attachments", "missing_attachments")

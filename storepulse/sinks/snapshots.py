@@ -8,7 +8,8 @@ dates untouched, so a re-run of one report date never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from storepulse.functions.dates import DateLike, as_date
@@ -57,6 +58,29 @@ def ranking_snapshot(ranking: DataFrame, location: str, as_of: DateLike) -> Data
     return read_dated(ranking.sparkSession, location, as_of, schema, RANKING_SNAPSHOT_COLUMNS)
 
 
+SALES_SNAPSHOT_SCHEMA = (
+    "sales_code bigint, date_text string, product_name string, store_name string, quantity int, unit_price decimal(18,2), "
+    "store_id string, report_date date"
+)
+
+
+def sales_snapshot_changes(spark: SparkSession, location: str, first: DateLike, second: DateLike) -> DataFrame:
+    """Lines that occur a different number of times in the stored sales snapshots of two report dates of one year.
+
+    Of the ``second`` snapshot only sales up to ``first`` count.  ``copies_first`` and ``copies_second`` tell how often a
+    line occurs, nulls being equal; a changed line is one that went and one that came.
+    """
+    columns = [name for name in SALES_SNAPSHOT_COLUMNS if name != "report_date"]
+
+    def counted(as_of: DateLike, here: int) -> DataFrame:
+        rows = read_dated(spark, location, as_of, SALES_SNAPSHOT_SCHEMA, tuple(columns))
+        return rows.withColumns({"copies_first": F.lit(1 - here), "copies_second": F.lit(here)})
+
+    later = counted(second, 1).where(F.col("date_text") <= F.date_format(F.lit(as_date(first)), "yyyy/MM/dd"))
+    copies = [F.sum(name).alias(name) for name in ("copies_first", "copies_second")]
+    return counted(first, 0).unionByName(later).groupBy(*columns).agg(*copies).where("copies_first <> copies_second")
+
+
 OUTBOX_COLUMNS = (
     "report_date", "audience", "store_id", "recipient", "sender", "subject", "html_body",
     "attachments", "missing_attachments",
