@@ -33,7 +33,8 @@ from storepulse.session import ship_package
 
 PARTS = 48  # signatures of a set
 FEW = 32  # shingles up to which single shingles are the signatures
-BLOCK = 1024  # sets joined in one task
+BLOCK = 1 << 21  # shingles joined in one task, about
+BUCKETS = 1 << 20  # in which shingles are counted to tell rare ones
 PIVOTS = 64  # sets of a large group that all its blocks share
 
 
@@ -127,13 +128,16 @@ def linked_sets(sets: list[np.ndarray], percent: int, group: list[int], asks: li
     bounds = np.cumsum([0, *map(len, sets)])
     ordered = [np.sort(rank[at[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
     mine = np.zeros(len(codes), bool)
+    ends = np.zeros(len(codes), bool)  # the rarest shingles of all sets in the tree
     top: dict[int, _Node] = {}
     asks = asks or [True] * len(sets)
     for i in sorted(range(len(sets)), key=asks.__getitem__):
         numbers = ordered[i]
         n = len(numbers)
         mine[numbers] = True
-        stack = [(node, 0, 0) for node in top.values()] if asks[i] else []
+        # Two similar sets share one of the last shingles of both, as many as each can lack and one more.
+        rare = numbers[-(n - -(-n * percent // 100) + 1) :]
+        stack = [(node, 0, 0) for node in top.values()] if asks[i] and ends[rare].any() else []
         while stack:
             node, overlap, depth = stack.pop()
             if node.group >= 0 and root(node.group) == root(i):
@@ -150,6 +154,7 @@ def linked_sets(sets: list[np.ndarray], percent: int, group: list[int], asks: li
                     group[root(j)] = root(i)
             stack.extend((below, overlap, depth) for below in node.next.values())
         mine[numbers] = False
+        ends[rare] = True
         _insert(top, numbers, i, root)
     return [root(i) for i in range(len(sets))]
 
@@ -196,6 +201,49 @@ def _joined(rows: DataFrame, percent: int, *by: str) -> DataFrame:
     return rows.select(*by, "set_key", "known", "asks", "shingles").groupBy(*by).applyInArrow(_join_block(percent), "a long, b long").where("a <> b")
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        data, _ = text_buffers(batch.column("shingles"))
+        total += np.bincount((data.view(np.uint64) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    there = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["bucket", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """For each set, as many of its rarest shingles as a similar set can lack, and one more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for raw in batch.column("shingles"):
+                shingles = np.frombuffer(raw.as_buffer(), np.uint64)
+                order = np.lexsort((shingles, counts[(shingles % np.uint64(BUCKETS)).astype(np.int64)]))
+                found.append(shingles[order[: len(shingles) - -(-len(shingles) * percent // 100) + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("grp"), batch.column("set_key"), list_column(found, pa.int64())], ["grp", "set_key", "rarest"])
+
+    return run
+
+
+def split_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Split groups that are held together by text that many documents share.
+
+    Shingles get one order for all sets, rare ones first.  Similar sets share one of the first, as many as either can lack and
+    one more, so only sets that do stay together; those that share none are left out.  Shingles are counted by hash in
+    a fixed number of buckets, which changes the order but not that rule.
+    """
+    counted = sets.select("shingles").mapInArrow(_count_shingles, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+    rarest = sets.select("grp", "set_key", "shingles").mapInArrow(_rarest(counts, percent), "grp long, set_key long, rarest array<long>")
+    rarest = stored(rarest.select("grp", "set_key", F.explode("rarest").alias("shingle")), "rarest-shingles")
+    met = rarest.groupBy("grp", "shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").drop("high")
+    parts = connected_components(rarest.join(met, ["grp", "shingle"]).where("set_key <> low").select(F.col("set_key").alias("a"), F.col("low").alias("b")))
+    split = sets.drop("grp", "blocks").join(parts, sets.set_key == parts.node).drop("node").withColumnRenamed("component", "grp")
+    sizes = split.groupBy("grp").agg(F.ceil(F.sum(F.length("shingles") / 8) / BLOCK).cast("int").alias("blocks"))
+    return split.join(sizes, "grp").select("grp", "set_key", "blocks", "shingles")
+
+
 def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     """Links (a, b) that connect all sets of ``sets`` (grp, set_key, blocks, shingles) that are similar within a group.
 
@@ -219,7 +267,7 @@ def similarity_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     large = large.join(parts, large.set_key == parts.node, "left").withColumn("known", F.coalesce("component", "set_key")).drop("node", "component")
     largest = large.groupBy("grp", "known").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
     large = stored(large.join(largest, "grp").withColumn("outside", F.col("known") != F.col("main")), "large-groups")
-    outside = large.where("outside").groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rounds"))
+    outside = large.where("outside").groupBy("grp").agg(F.ceil(F.sum(F.length("shingles") / 8) / BLOCK).cast("int").alias("rounds"))
     turn = F.pmod(F.xxhash64("set_key", F.lit("turn")), F.col("rounds")).cast("int")
     inner = large.join(outside, "grp").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
     inner = inner.withColumn("asks", F.col("outside") & (F.col("turn") == turn))
@@ -255,11 +303,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = groups.select(F.col("node").alias("set_key"), F.col("component").alias("grp"))
 
     # One document of each candidate set is read again for its whole set.
-    chosen = linkable.select("doc_id", "set_key").join(groups, "set_key").groupBy("set_key", "grp").agg(F.min("doc_id").alias("doc_id"))
+    chosen = linkable.select("doc_id", "set_key", "n_shingles").join(groups, "set_key").groupBy("set_key", "grp", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     chosen = stored(chosen, "candidates")
-    sizes = chosen.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    whole = docs.join(few(chosen.join(sizes, "grp")), "doc_id").select("text", "grp", "set_key", "blocks")
-    links = similarity_links(whole.mapInArrow(_whole_sets(size), "grp long, set_key long, blocks int, shingles binary"), percent)
+    sizes = chosen.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    whole = docs.join(few(chosen.join(sizes, "grp").drop("n_shingles")), "doc_id").select("text", "grp", "set_key", "blocks")
+    whole = stored(whole.mapInArrow(_whole_sets(size), "grp long, set_key long, blocks int, shingles binary"), "whole-sets")
+    if not whole.where("blocks > 1").isEmpty():
+        whole = whole.where("blocks = 1").union(split_groups(whole.where("blocks > 1"), percent))
+    links = similarity_links(whole, percent)
 
     parts = connected_components(links).withColumnRenamed("node", "set_key")
     own = F.coalesce("set_key", F.xxhash64("doc_id", F.lit("no words")))
