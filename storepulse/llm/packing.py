@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.text_scan import text_buffers
+from storepulse.llm.text_scan import chunks, text_buffers
 from storepulse.llm.work_tables import stored
 from storepulse.session import ship_package
 
@@ -148,12 +148,13 @@ def _cut(tokenizer_path: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = word_tokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            data, at = text_buffers(batch.column(1))
+        for batch in (part for whole in batches for part in chunks(whole)):
+            data, at = text_buffers(batch.column("text"))
             data = data.tobytes()
             rows: list[tuple] = []
-            for doc, a, b in zip(batch.column(0).to_pylist(), at[:-1].tolist(), at[1:].tolist()):
-                ids = coder.encode(data[a:b]) + end
+            texts = [data[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            for doc, ids in zip(batch.column(0).to_pylist(), coder.encode_all(texts)):
+                ids += end
                 for k, i in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[i : i + 4 * capacity]
                     n = len(piece) // 4
@@ -167,6 +168,7 @@ def _cut(tokenizer_path: str, capacity: int, keep_ids: bool):
                 arrays.append(pa.array(columns[7], pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
+        coder.known.clear()  # the worker goes on with other work
 
     return run
 

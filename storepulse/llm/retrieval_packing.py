@@ -44,6 +44,7 @@ def _encoded(tokenizer_path: str):
                 ids = [np.frombuffer(each + end, "<u4").astype(kind).tobytes() for each in coder.encode_all(texts)]
                 size = pa.array([len(each) // int(kind[-1]) for each in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), size], ["doc_id", "ids", "size"])
+        coder.known.clear()  # the worker goes on with other work
 
     return run
 
