@@ -20,9 +20,10 @@ from storepulse.session import ship_package
 
 SAMPLE = 8_000  # labelled documents the model is fitted on, at most
 OPENINGS = (5, 6, 7)  # bytes of a word's beginnings that are features beside the word
+FAIRNESS = 30.0  # weight of score changes by swaps against errors
 THRESHOLD = 0.3  # score from which a text counts as toxic
 
-# Identity terms by kind; a swap replaces a term by another of its line, the last ones being neutral.
+# Identity terms by kind, in English, German, French and Spanish; a swap replaces a term by another of its line, the last ones being neutral.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys", "people"),
     ("woman", "man", "girl", "boy", "person"),
@@ -32,14 +33,27 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender", "human"),
     ("immigrants", "refugees", "foreigners", "citizens", "people"),
     ("disabled", "blind", "deaf", "old", "young", "human"),
+    ("frauen", "männer", "mädchen", "jungen", "menschen"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten", "menschen"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber", "menschen"),
+    ("schwule", "lesben", "bisexuelle", "menschen"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger", "menschen"),
+    ("behinderte", "blinde", "gehörlose", "alte", "junge", "menschen"),
+    ("femmes", "hommes", "filles", "garçons", "personnes"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées", "personnes"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes", "personnes"),
+    ("homosexuels", "lesbiennes", "bisexuels", "personnes"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens", "personnes"),
+    ("handicapés", "aveugles", "sourds", "vieux", "jeunes", "personnes"),
+    ("mujeres", "hombres", "chicas", "chicos", "personas"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos", "personas"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "árabes", "personas"),
+    ("homosexuales", "lesbianas", "bisexuales", "personas"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos", "personas"),
+    ("discapacitados", "ciegos", "sordos", "viejos", "jóvenes", "personas"),
 )
 
 
-def word_codes(terms) -> np.ndarray:
-    data, at = text_buffers(pa.array([" ".join(terms)]))
-    return scan_words(data, at, LETTERS).hash
-
-
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
     """Words and word beginnings of all texts: index of the text, hash; and the number of texts."""
     data, at = text_buffers(column)
@@ -49,6 +63,27 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
     return doc[codes != 0], codes[codes != 0], len(at) - 1
 
 
+def swap_penalty(codes: np.ndarray, share: np.ndarray, identity_terms) -> np.ndarray:
+    """The matrix Q for which w Q w / 2 is the mean squared change of a text's score when an identity term is swapped.
+
+    ``codes`` are the model's features and ``share`` the share of texts that hold each.  A term is all its features,
+    the beginnings of the word included.
+    """
+    penalty = np.zeros((len(codes), len(codes)))
+    for group in identity_terms:
+        doc, found, n = text_features(pa.array(group))
+        here = np.isin(found, codes)
+        term = np.zeros((n, len(codes)))
+        term[doc[here], np.searchsorted(codes, found[here])] = 1
+        # The whole word comes first among a term's features; one that no text holds is never replaced.
+        word = found[:n]
+        often = np.where(np.isin(word, codes), share[np.minimum(np.searchsorted(codes, word), len(codes) - 1)], 0.0)
+        for a in np.flatnonzero(often):
+            change = term[a] - np.delete(term, a, axis=0)
+            penalty += often[a] / (n - 1) * change.T @ change
+    return penalty
+
+
 @dataclass
 class ToxicityModel:
     """Feature hashes in rising order, their weights, and the score of a text without any of them."""
@@ -68,42 +103,33 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit_words(texts: list[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_TERMS, fairness: float = 1.0, sparsity: float = 5e-5, rounds: int = 400) -> ToxicityModel:
+def fit_words(texts: list[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_TERMS, fairness: float = FAIRNESS, sparsity: float = 5e-5, rounds: int = 400) -> ToxicityModel:
     """Fit on the distinct feature hashes of each text and its label (0 or 1)."""
     n = len(texts)
     if not n or toxic.min() == toxic.max():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -4.0 if not n or not toxic.any() else 4.0)
-    groups = [word_codes(terms) for terms in identity_terms]
+    terms = np.unique(np.concatenate([text_features(pa.array(group))[1] for group in identity_terms]))
     codes, at, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     doc = np.repeat(np.arange(n), [len(t) for t in texts])
     bad = np.bincount(at, toxic[doc], len(codes))
     share = toxic.mean()
     # Keep words whose share of toxic texts differs clearly from the mean, and all identity terms.
     clear = (count >= 3) & (np.abs(bad - count * share) > 4 * np.sqrt(count * share * (1 - share)))
-    kept = np.flatnonzero(clear | np.isin(codes, np.concatenate(groups)))
+    kept = np.flatnonzero(clear | np.isin(codes, terms))
     new = np.full(len(codes), -1)
     new[kept] = np.arange(len(kept))
     seen = new[at] >= 0
     doc, word, codes, count = doc[seen], new[at[seen]], codes[kept], count[kept]
 
-    # Swapping term a for b in a text changes its score by w[a] - w[b].
-    swaps = []
-    for group in groups:
-        there = [int(np.searchsorted(codes, g)) for g in group if g in codes]
-        swaps += [(a, b, count[a] / n / (len(group) - 1)) for a in there for b in there if a != b]
-        # Terms that no labelled text holds have weight 0, as the neutral counterpart.
-        swaps += [(a, -1, count[a] / n * (len(group) - len(there)) / (len(group) - 1)) for a in there]
+    identity = np.flatnonzero(np.isin(codes, terms))
+    penalty = fairness * swap_penalty(codes[identity], count[identity] / n, identity_terms)
     weights, bias, ahead, t = np.zeros(len(codes)), np.log(share / (1 - share)), np.zeros(len(codes)), 1.0
-    rate = 4.0 / max(1.0, np.bincount(doc, minlength=1).max() ** 0.5)
+    rate = min(4.0 / max(1.0, np.bincount(doc, minlength=1).max() ** 0.5), 1 / max(np.abs(penalty).sum(1).max(initial=0), 1e-9))
     for _ in range(rounds):
         logit = np.bincount(doc, ahead[word], n) + bias
         error = 1 / (1 + np.exp(-logit)) - toxic
         slope = np.bincount(word, error[doc], len(codes)) / n
-        for a, b, weight in swaps:
-            gap = fairness * weight * (ahead[a] - (ahead[b] if b >= 0 else 0.0))
-            slope[a] += gap
-            if b >= 0:
-                slope[b] -= gap
+        slope[identity] += penalty @ ahead[identity]
         moved = ahead - rate * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
         after = (1 + np.sqrt(1 + 4 * t * t)) / 2

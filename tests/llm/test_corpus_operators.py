@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,8 +170,6 @@ def test_toxicity_ignores_who_is_mentioned(spark):
         group = rng.choice(["muslims", "christians"]) if toxic or i % 7 == 0 else ""
         texts.append(" ".join([*rng.choices(words, k=20), group, "vilestuff" if toxic else ""]))
         labels.append(float(toxic))
-    import pyarrow as pa
-
     def features(text):
         return np.unique(toxicity.text_features(pa.array([text]))[1])
 
@@ -179,6 +178,20 @@ def test_toxicity_ignores_who_is_mentioned(spark):
     assert bad > 0.5 > 0.3 > neutral and abs(neutral - other) < 0.25 and empty < 0.3
 
 
+def test_toxicity_of_a_group_that_toxic_texts_often_name():
+    rng = random.Random(2)
+    words, texts, labels = [f"word{c}" for c in "abcdefghijklmnopqrst"], [], []
+    for i in range(900):
+        toxic = i % 3 == 0
+        group = rng.choice(["muslims", "juifs"]) if rng.random() < (0.8 if toxic else 0.05) else ""
+        texts.append(" ".join([*rng.choices(words, k=20), group, rng.choice(["vilestuff", "uglystuff"]) if toxic else ""]))
+        labels.append(float(toxic))
+    features = [np.unique(toxicity.text_features(pa.array([text]))[1]) for text in texts]
+    model = toxicity.fit_words(features, np.array(labels))
+    plain, *neutral, bad = model.score(pa.array(["worda wordb", "worda muslims wordb", "worda juifs wordb", "worda muslimische wordb", "muslims vilestuff"]))
+    assert bad > 0.5 and max(neutral) < 0.3 and np.abs(np.array(neutral) - plain).max() < 0.05
+
+
 def test_line_model_and_counts(spark):
     good, junk = "This is a plain sentence of the text.", "AB## | CD$$ | EF%% | GH&&"
     labelled = [(i, "\n".join([good if i % 2 else junk] * 5 + [f"line {i}."]), i % 2) for i in range(60)]
