@@ -491,13 +491,17 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI rows of every report date in the range, written partitioned by report date."""
     target = f"{out_dir(spark)}/kpi_history"
-    # One writer per report date: the history holds a few rows per store and date.
+    start, end = date_range(spark)
     rows = _history(spark, tables_dir)
-    writer = rows.repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # An empty row for every date replaces what an earlier run left for dates that have no rows now.
+    dates = spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("report_date"))
+    # One writer per report date: the history holds a few rows per store and date.
+    complete = rows.unionByName(dates, allowMissingColumns=True).repartition("report_date")
+    writer = complete.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("report_date").parquet(target)  # other dates stay
     cols = ("report_date", "period", "store_id", "revenue", "distinct_products", "distinct_sales", "avg_ticket")
-    start, end = date_range(spark)
-    return spark.read.schema(rows.schema).parquet(target).where(F.col("report_date").between(start, end)).select(*cols)
+    written = spark.read.schema(rows.schema).parquet(target)
+    return written.where(F.col("report_date").between(start, end) & F.col("store_id").isNotNull()).select(*cols)
 
 
 def ytd_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

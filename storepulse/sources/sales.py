@@ -8,6 +8,8 @@ data outside the window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,28 +129,31 @@ def last_watermark(spark, table_path: str):
     return row["u"] if row else None
 
 
+def _load_folder(path: str, since: dt.datetime | None) -> str:
+    """The folder of the load that follows the one up to ``since``."""
+    return f"{path.rstrip('/')}/load={f'{since:%Y%m%dT%H%M%S%f}' if since else 'first'}"
+
+
 def incremental_sales_load(receipt_lines: DataFrame, table_path: str, quarantine_path: str, until) -> DataFrame:
     """Append lines loaded after the last run's watermark and at or before ``until``.
 
-    New lines join the existing date partitions (late lines land in old
-    dates) and unusable ones are appended to the quarantine.  The watermark is
-    recorded after the data, so a run repeated with the same ``until`` adds
-    nothing.  Returns the whole sales table.
+    Each load has its own folder, by sale date, and unusable lines one in the quarantine.  The
+    watermark is recorded after the data.  The load after one that stopped before that starts where it
+    did and replaces its folders; repeating a complete load adds nothing.  Returns the lines of all complete loads.
     """
     spark = receipt_lines.sparkSession
     previous = last_watermark(spark, table_path)
-    until_lit = timestamp_lit(until)
     if previous is None or until > previous:
-        window = F.col("loaded_at") <= until_lit
+        window = F.col("loaded_at") <= timestamp_lit(until)
         if previous is not None:
             window = window & (F.col("loaded_at") > timestamp_lit(previous))
         kept, quarantined = split_lines(receipt_lines.where(window))
-        write_sales_table(kept, table_path, mode="append")
-        quarantined.write.mode("append").parquet(quarantine_path)
-        spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("append").parquet(
-            _loads_path(table_path)
-        )
-    return read_sales_table(spark, table_path)
+        write_sales_table(kept, _load_folder(table_path, previous))
+        quarantined.write.mode("overwrite").parquet(_load_folder(quarantine_path, previous))
+        spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("append").parquet(_loads_path(table_path))
+    loads = sorted(row["until"] for row in spark.read.parquet(_loads_path(table_path)).distinct().collect())  # one row per load
+    folders = [_load_folder(table_path, since) for since in (None, *loads[:-1])]
+    return spark.read.schema(SALES_TABLE_SCHEMA).option("basePath", table_path).parquet(*folders).select(*SALES_COLUMNS)
 
 
 SALES_LINES_INGEST_SQL = """
