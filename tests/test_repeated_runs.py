@@ -2,20 +2,26 @@
 
 import datetime as dt
 
+import pytest
+
 from storepulse import jobs
 from storepulse.operators.stores import store_slugs
 from storepulse.sources import sales
 from tests.fixtures import LINE_SCHEMA, LINES, PRODUCT_SCHEMA, PRODUCTS, STORE_SCHEMA
 
 
+def stopped(*_):
+    raise InterruptedError
+
+
 def test_a_stopped_load_adds_its_lines_once(spark, out_dir, monkeypatch):
     lines = spark.createDataFrame(LINES, LINE_SCHEMA)
     table, quarantine = f"{out_dir}/sales", f"{out_dir}/unusable"
     first, second = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
     started = sales.incremental_sales_load(lines, table, quarantine, first).count()
     assert 0 < started < len(LINES)
-    with monkeypatch.context() as stop:  # the next load stops after its data, before its watermark
-        stop.setattr(sales, "_loads_path", lambda path: f"{out_dir}/elsewhere")
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):  # the next load stops after its data, before its watermark
+        stop.setattr(type(spark), "createDataFrame", stopped)
         sales.incremental_sales_load(lines, table, quarantine, dt.datetime(2024, 3, 17))
     for _ in range(2):
         assert sales.incremental_sales_load(lines, table, quarantine, second).count() == len(LINES) - 1
