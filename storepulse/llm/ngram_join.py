@@ -1,4 +1,4 @@
-"""Exact similarity join of documents on their word n-gram sets, with a prefix tree.
+"""Similarity join of documents on their word n-gram sets, with a prefix tree.
 
 Two documents are linked when the Jaccard similarity of their sets of 5-word
 shingles is at least 80 percent.  The join runs in three steps:
@@ -9,6 +9,7 @@ shingles is at least 80 percent.  The join runs in three steps:
    part is equal with probability 0.41 or more; with 48 parts the chance to miss a pair is
    below 1e-10.  Sets of up to 32 shingles use single shingles instead, by the prefix
    rule, which misses nothing.
+   A group too large for one task is split again, so that only sets with a rare shingle in common stay together.
 2. Each candidate group is joined in blocks of bounded size.  The sets of a
    block are put in one order and stored in a prefix tree, and each set walks the tree
    once: sets with a common beginning share the counted overlap, and a branch is left as soon as
