@@ -256,6 +256,26 @@ def test_language_model_learns_from_every_id(spark, monkeypatch):
     assert np.bincount(found[found < size], minlength=size).tolist() == np.bincount(ids, minlength=size).tolist()
 
 
+def test_language_model_uses_few_windows_once_too(spark, monkeypatch, tmp_path):
+    log = str(tmp_path / "used")
+
+    def learn(model, *_):
+        def run(batches):
+            with open(log, "ab") as used:
+                for batch in batches:
+                    used.write(b"".join(batch.column("windows").to_pylist()))
+            return iter(())
+
+        return run
+
+    monkeypatch.setattr(language_model, "_learn", learn)
+    rows = [(k % language_model.ROUNDS, 1, bytes([k])) for k in range(10)]
+    model = language_model.AttentionModel.untrained(np.array([9, 9, 3, 3]))
+    language_model.train(model, spark.createDataFrame(rows, "code long, n long, windows binary"))
+    with open(log, "rb") as used:
+        assert sorted(used.read()) == list(range(10))
+
+
 def test_language_model_context_tells_ids_of_a_class_apart(monkeypatch):
     monkeypatch.setattr(language_model, "CLASSES", 2)
     pairs = np.tile([[0, 2], [1, 3]], (1, language_model.WINDOW))[:, : language_model.WINDOW + 1]
