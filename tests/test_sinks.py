@@ -43,6 +43,17 @@ def test_export_splits_large_stores_and_round_trips(spark, out_dir):
     assert got == expected
 
 
+def test_each_workbook_has_its_own_task(spark, out_dir):
+    # Made-up lines, more of them than there are task slots, each in a workbook of its own.
+    extra = [(100 + i, ts("2024-03-11"), "S01", "P1", i, ts("2024-03-16")) for i in range(3 * spark.sparkContext.defaultParallelism)]
+    e = Edge(spark, lines=LINES + extra)
+    rows = detail.sales_detail(e.receipt_lines, e.products, e.stores, e.recipients, AS_OF)
+    manifest = export_store_workbooks(rows, store_slugs(e.stores), out_dir, AS_OF, f"{out_dir}/_m", rows_per_part=1)
+    assert manifest.count() == rows.count()
+    by_task = manifest.groupBy(F.input_file_name()).count()
+    assert by_task.agg(F.max("count")).first()[0] == 1
+
+
 def test_dated_snapshot_replaces_only_its_date(spark, out_dir):
     e = Edge(spark)
     loc = f"{out_dir}/snap"
