@@ -52,6 +52,8 @@ def test_each_workbook_has_its_own_task(spark, out_dir):
     assert manifest.count() == rows.count()
     by_task = manifest.groupBy(F.input_file_name()).count()
     assert by_task.agg(F.max("count")).first()[0] == 1
+    back = read_workbook_files(manifest, out_dir)
+    assert back.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 1
 
 
 def test_dated_snapshot_replaces_only_its_date(spark, out_dir):
