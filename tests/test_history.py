@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.dates import timestamp_lit
 from storepulse.operators import history
+from storepulse.operators.history import store_day_facts
 from storepulse.operators.kpis import period_kpis
+from storepulse.tables import Tables
 from tests.fixtures import LINES, Edge, ts
 
 # Made-up extra lines: a year boundary, a late arrival and a product first seen mid-range.
@@ -95,3 +97,11 @@ def test_streaks_pick_the_longest_then_earliest_run(spark):
 def test_weekday_counts():
     assert history.weekday_counts(dt.date(2024, 3, 4), dt.date(2024, 3, 17)) == {d: 2 for d in range(1, 8)}
     assert sum(history.weekday_counts(dt.date(2023, 10, 1), dt.date(2024, 12, 31)).values()) == 458
+
+
+def test_revenue_per_day_leaves_out_the_counting_of_sales(spark, sample_dir):
+    t = Tables(spark, sample_dir)
+    facts = store_day_facts(t.receipt_lines, t.products)
+    revenue = facts.select("store_id", "day", "day_revenue", "ytd_revenue")
+    assert "sales_code" not in revenue._jdf.queryExecution().executedPlan().toString()
+    assert sorted(revenue.collect()) == sorted(facts.select(*revenue.columns, "ytd_sales").drop("ytd_sales").collect())
