@@ -3,12 +3,12 @@
 Exact distinct counts cannot be a streaming aggregate, so the per-day KPIs are
 kept as tables rather than in-memory state.  Each micro-batch:
 
-1. sums revenue and priced lines per store day;
-2. finds its (store, day, product) and (store, day, sale) keys that no earlier
-   batch saw, with an anti-join against the key table restricted to the
-   batch's months (the key table is partitioned by month);
-3. appends those keys, and writes the batch's per-store-day increments under
-   its own batch id.
+1. reduces its lines to (store, day, product) keys with their revenue and
+   (store, day, sale) keys, in one aggregation together with the earlier keys
+   of the batch's months (the key table is partitioned by month), which tells
+   the keys that no earlier batch saw;
+2. writes the batch's per-store-day increments under its own batch id, and
+   appends those keys.
 
 The current KPI table is the sum of all increments, so a late line simply
 adds to its own day.  A replayed batch ignores keys of its own id and
@@ -62,61 +62,42 @@ class StoreDayIncrements:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of lines (with ``sale_date``) into the increments."""
         spark = lines.sparkSession
-        lines = lines.persist()
-        try:
-            self._apply(spark, lines, batch_id)
-        finally:
-            lines.unpersist()
-
-    def _apply(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
-        priced = lines.join(self.prices, "product_id", "left")
-        sums = priced.groupBy("store_id", "sale_date").agg(
-            F.sum(line_revenue()).alias("d_revenue"), F.count_if(is_priced()).alias("d_priced")
-        )
-        keys = (
-            lines.where(F.col("product_id").isNotNull())
-            .select("store_id", "sale_date", F.lit("p").alias("kind"), F.col("product_id").alias("key"))
-            .unionByName(
-                lines.where(F.col("sales_code").isNotNull()).select(
-                    "store_id", "sale_date", F.lit("s").alias("kind"), F.col("sales_code").cast("string").alias("key")
-                )
-            )
-            .distinct()
-            .withColumn("month", F.trunc("sale_date", "month"))
-        )
+        by_product = F.struct(F.lit("p").alias("kind"), F.col("product_id").alias("key"), line_revenue().cast(REVENUE_TYPE).alias("revenue"), is_priced().alias("priced"))
+        by_sale = F.struct(F.lit("s").alias("kind"), F.col("sales_code").cast("string").alias("key"), F.lit(None).cast(REVENUE_TYPE).alias("revenue"), F.lit(False).alias("priced"))
+        keys = lines.join(self.prices, "product_id", "left").select("store_id", "sale_date", F.inline(F.array(by_product, by_sale)), F.lit(False).alias("seen"))
         seen = _read_or_none(spark, self.keys_path, KEYS_SCHEMA)
         if seen is not None:
             # The months a batch touches are few; listing them prunes the key table's partitions.
-            months = [r[0] for r in keys.select("month").distinct().collect()]
-            earlier = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select(
-                "store_id", "sale_date", "kind", "key"
-            )
-            keys = keys.join(earlier, ["store_id", "sale_date", "kind", "key"], "left_anti")
-        fresh = keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+            months = [r[0] for r in lines.select(F.trunc("sale_date", "month")).distinct().collect()]
+            earlier = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
+            keys = keys.unionByName(earlier.select("store_id", "sale_date", "kind", "key", F.lit(True).alias("seen")), allowMissingColumns=True)
+        found = (
+            keys.groupBy("store_id", "sale_date", "kind", "key")
+            .agg(F.sum("revenue").alias("revenue"), F.count_if("priced").alias("priced"), F.max("seen").alias("seen"), F.min("seen").alias("only_seen"))
+            .where(~F.col("only_seen"))
+            .withColumn("fresh", ~F.col("seen") & F.col("key").isNotNull())
+            .persist()
+        )
         try:
+            deltas = found.groupBy("store_id", "sale_date").agg(
+                F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("d_revenue"),
+                F.sum("priced").alias("d_priced"),
+                F.count_if(F.col("fresh") & (F.col("kind") == "p")).alias("d_products"),
+                F.count_if(F.col("fresh") & (F.col("kind") == "s")).alias("d_sales"),
+            )
+            deltas.repartition(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+            # Last, as writing to the key table makes Spark drop what it keeps of frames that read it.
             (
-                fresh.select("store_id", "sale_date", "kind", "key", "batch_id", "month")
-                .repartition("month")
-                .sortWithinPartitions("sale_date", "store_id")
+                found.where("fresh")
+                .select("store_id", "sale_date", "kind", "key", F.lit(batch_id).cast("bigint").alias("batch_id"), F.trunc("sale_date", "month").alias("month"))
+                .repartition("month", "store_id")  # one task for a whole month would grow with the batch
+                .sortWithinPartitions("month", "sale_date", "store_id")
                 .write.mode("append")
                 .partitionBy("month")
                 .parquet(self.keys_path)
             )
-            counts = fresh.groupBy("store_id", "sale_date").agg(
-                F.count_if(F.col("kind") == "p").alias("d_products"),
-                F.count_if(F.col("kind") == "s").alias("d_sales"),
-            )
-            deltas = sums.join(counts, ["store_id", "sale_date"], "full").select(
-                "store_id",
-                "sale_date",
-                F.coalesce(F.col("d_revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("d_revenue"),
-                F.coalesce(F.col("d_priced"), F.lit(0)).alias("d_priced"),
-                F.coalesce(F.col("d_products"), F.lit(0)).alias("d_products"),
-                F.coalesce(F.col("d_sales"), F.lit(0)).alias("d_sales"),
-            )
-            deltas.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
         finally:
-            fresh.unpersist()
+            found.unpersist()
 
     @property
     def base_path(self) -> str:

@@ -117,3 +117,22 @@ def test_ytd_revenue_stream_matches_batch(spark, tmp_path):
     assert str(got[("S01", 2024)][0]) == "5000.00"
     assert got[("S03", 2023)] == (got[("S03", 2023)][0], 1)
     assert ("S07", 2024) not in got
+
+
+def test_keys_of_a_month_are_written_by_several_tasks_and_a_repeated_batch_counts_once(spark, tmp_path):
+    # Made-up lines of one month in twenty stores.
+    lines = [(i, ts("2024-03-01"), f"S{i % 20:02d}", "P1", 1, ts("2024-03-02")) for i in range(60)]
+    e = Edge(spark, lines=lines)
+    batch = kpis._usable(e.receipt_lines).drop("loaded_at")
+    increments = kpis.StoreDayIncrements(e.products, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        increments.apply(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(increments.keys_path).inputFiles()) > 1
+    once = rows(increments.current(spark))
+    increments.apply(batch, 0)
+    assert len(once) == 20 and rows(increments.current(spark)) == once
+    increments.apply(batch, 1)
+    assert {(r["distinct_products"], r["distinct_sales"]) for r in increments.current(spark).collect()} == {(1, 3)}
