@@ -86,6 +86,23 @@ def test_large_groups_lose_no_link(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in ngram_join.ngram_components(docs).collect()} == whole
 
 
+def test_transforms_are_merged_in_few_passes(monkeypatch):
+    rng = np.random.default_rng(2)
+    data = rng.choice(np.frombuffer(b"ab", np.uint8), 600)
+    data[300:420] = data[:120]
+    halves = data[:300], data[300:]
+    orders = [repeated_passages.rotations(half) for half in halves]
+    sorts, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: sorts.append(1) or argsort(*a, **k))
+    source, run = repeated_passages.merge_transforms(*(half[order - 1] for half, order in zip(halves, orders)))
+    assert len(sorts) < 10
+    places = [iter(order) for order in orders]
+    merged = [(np.roll(halves[right], -next(places[right]))[:50]).tobytes() for right in source.astype(int)]
+    assert merged == sorted(merged)
+    assert [a == b for a, b in zip(merged, merged[1:])] == (run[1:] == run[:-1]).tolist()
+    assert len(set(merged)) < len(merged)
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     owner = {}
     for i, text in enumerate(texts):
