@@ -146,6 +146,17 @@ def test_word_ids_equal_those_of_the_whole_text():
         assert ids == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_each_distinct_word_is_encoded_once_for_many_texts():
+    coder, asked = packing.WordTokenizer(jobs.tokenizer_file()), []
+    encode = coder.plain.encode
+    coder.plain.encode = lambda words: asked.extend(words.to_pylist()) or encode(words)
+    texts = ["red blue", None, "", " \n", "Red, red. BLUE!", "x1 <|endoftext|> red"]  # made up for the test
+    ids, at = coder.encode_all(pa.array(texts * 3), packing.END_ID)
+    assert sorted(asked) == ["blue", "red"]
+    for text, a, b in zip(texts * 3, at[:-1], at[1:], strict=True):
+        assert ids[a:b].tolist() == coder.tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_personal_data_spans_and_mask(spark):
     text = "é mail ann@mail.example or +1 (212) 555-0100, card 4111 1111 1111 1111, not 4111 1111 1111 1112, host 10.0.0.1, 300.1.1.1, DE89 3704 0044 0532 0130 00"
     df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
